@@ -17,14 +17,14 @@ def canon(v, float_digits=9):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float)):
-        return ("f", float(f"{float(v):.{float_digits}g}"))
-    if isinstance(v, (np.integer, int)) and not isinstance(v, bool):
-        return ("n", decimal.Decimal(int(v)))
+        return ("n", float(f"{float(v):.{float_digits}g}"))
+    if isinstance(v, (np.integer, int)) and not isinstance(v, (bool, np.bool_)):
+        return ("n", float(f"{float(v):.{float_digits}g}") if abs(int(v)) >= 2 ** 53 else float(int(v)))
     if isinstance(v, decimal.Decimal):
-        return ("n", v.normalize() if v != 0 else decimal.Decimal(0))
+        return ("n", float(f"{float(v):.{float_digits}g}"))
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
