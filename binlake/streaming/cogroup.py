@@ -1,0 +1,70 @@
+"""The running co-group as a streaming job: keyed state, one output per line.
+
+Each key keeps the contents of its open session in state. Lines of a
+micro-batch are applied in arrival order (lines of the same instant together);
+every line emits its session's contents so far, rendered as text. A line more
+than ``gap`` after the key's previous line starts a new session, and the state
+of a key is dropped once the watermark passes the end of its session, so an
+expired session is never extended and state stays bounded by open sessions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+OUTPUT_SCHEMA = "stream string, arrival_ts timestamp, key string, text string"
+STATE_SCHEMA = "start_us long, last_us long, streams array<string>, arrivals array<long>, vals array<string>"
+
+
+def _render(key: str, items: list[tuple[int, str, str]]) -> str:
+    first = "".join(f"{key}=>{v}\n" for _, s, v in items if s == "first")
+    second = "".join(f"{key}=>{v}" for _, s, v in items if s == "second")
+    return f"data stream first:\n{first}data stream second:\n{second}"
+
+
+def make_session_fn(gap_seconds: int = 30):
+    gap_us = gap_seconds * 1_000_000
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        k = key[0]
+        if state.hasTimedOut:
+            state.remove()
+            return
+        start_us = last_us = None
+        items: list[tuple[int, str, str]] = []
+        if state.exists:
+            s_start, s_last, s_streams, s_arrivals, s_vals = state.get
+            start_us, last_us = s_start, s_last
+            items = list(zip(s_arrivals, s_streams, s_vals))
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        micros = batch["arrival_ts"].astype("datetime64[us]").astype("int64")
+        batch = batch.assign(_us=micros).sort_values(["_us", "stream", "value"], kind="stable")
+        out = []
+        for us, group in batch.groupby("_us", sort=True):
+            if last_us is None or us - last_us > gap_us:
+                start_us, items = us, []
+            items.extend((int(us), s, v) for s, v in zip(group["stream"], group["value"]))
+            last_us = int(us)
+            text = _render(k, sorted(items, key=lambda t: (t[0], t[1], t[2])))
+            for s, ts in zip(group["stream"], group["arrival_ts"]):
+                out.append((s, ts, k, text))
+        items.sort()
+        state.update((start_us, last_us, [s for _, s, _ in items], [a for a, _, _ in items],
+                      [v for _, _, v in items]))
+        state.setTimeoutTimestamp(last_us // 1000 + gap_seconds * 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=["stream", "arrival_ts", "key", "text"])
+
+    return step
+
+
+def running_cogroup_stream(parsed: DataFrame, gap_seconds: int = 30, watermark: str = "0 seconds") -> DataFrame:
+    """Apply the running co-group to a parsed, watermarked line stream."""
+    return (parsed.withWatermark("arrival_ts", watermark)
+            .groupBy("key")
+            .applyInPandasWithState(make_session_fn(gap_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
