@@ -17,3 +17,23 @@ FROM cdc_feed
 WHERE op IN ('r', 'c', 'u', 'd')
 GROUP BY source.file, source.pos, source."row", source.db, source."table", msg_key
 """
+
+#: Changes whose after image holds a non-null value of the wrong JSON kind for
+#: its declared column (expects a CTE ``ch`` with db, table, file, pos, row,
+#: msg_key and after).
+BAD_AFTER_SQL = """
+SELECT DISTINCT ch.file, ch.pos, ch."row", ch.db, ch."table", ch.msg_key
+FROM ch JOIN source_columns c ON c.db = ch.db AND c.table_name = ch."table"
+WHERE json_exists(ch.after, '$."' || c.column_name || '"')
+  AND json_type(ch.after, '$."' || c.column_name || '"') <> 'NULL'
+  AND NOT (CASE
+    WHEN regexp_matches(lower(regexp_extract(c.column_type, '^\\s*([A-Za-z]+)', 1)),
+                        '^(tinyint|smallint|mediumint|int|integer|bigint|date|time|datetime|year)$')
+      THEN json_type(ch.after, '$."' || c.column_name || '"') IN ('BIGINT', 'UBIGINT')
+    WHEN regexp_matches(lower(regexp_extract(c.column_type, '^\\s*([A-Za-z]+)', 1)),
+                        '^(decimal|numeric|float|double|real)$')
+      THEN json_type(ch.after, '$."' || c.column_name || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    WHEN regexp_matches(lower(regexp_extract(c.column_type, '^\\s*([A-Za-z]+)', 1)), '^bit$')
+      THEN json_type(ch.after, '$."' || c.column_name || '"') = 'BOOLEAN'
+    ELSE json_type(ch.after, '$."' || c.column_name || '"') = 'VARCHAR' END)
+"""
