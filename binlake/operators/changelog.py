@@ -29,17 +29,23 @@ LOG_ORDER = ("file", "pos", "row")
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 
 
-def flatten_source(feed: DataFrame) -> DataFrame:
+def flatten_source(feed: DataFrame, topic_fallback: bool = False) -> DataFrame:
     """Lift the envelope header to top-level columns.
 
-    ``db``/``table`` come from ``source``; a tombstone has no source, so they
-    are taken from its topic ``<server>.<db>.<table>``.
+    ``db``/``table`` come from ``source``. With ``topic_fallback`` a row
+    without source (a tombstone) takes them from its topic
+    ``<server>.<db>.<table>``.
     """
     topic_parts = F.split(F.col("topic"), r"\.", 3)
+    db, table = F.col("source.db"), F.col("source.table")
+    if topic_fallback:
+        no_source = F.col("source").isNull()
+        db = F.when(no_source, F.get(topic_parts, 1)).otherwise(db)
+        table = F.when(no_source, F.get(topic_parts, 2)).otherwise(table)
     return feed.select(
         "*",
-        F.coalesce(F.col("source.db"), F.get(topic_parts, 1)).alias("db"),
-        F.coalesce(F.col("source.table"), F.get(topic_parts, 2)).alias("table"),
+        db.alias("db"),
+        table.alias("table"),
         F.col("source.file").alias("file"),
         F.col("source.pos").alias("pos"),
         F.col("source.row").alias("row"),

@@ -34,6 +34,14 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_BUCKET, bucket)
 
 
+def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of per-(key, bucket) carries onto rows; null keys match null keys."""
+    names = [*keys, _BUCKET]
+    c = carry.select(*[F.col(k).alias(f"_c_{i}") for i, k in enumerate(names)], "_carry")
+    cond = [rows[k].eqNullSafe(c[f"_c_{i}"]) for i, k in enumerate(names)]
+    return rows.join(c, cond, "left").drop(*[f"_c_{i}" for i in range(len(names))])
+
+
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: Column,
              name: str, *, direction: str = "prev", where: Column | None = None,
              include_current: bool = False) -> DataFrame:
@@ -60,7 +68,7 @@ def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: C
     w_b = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, _BUCKET, F.last("_edge", ignorenulls=True).over(w_b).alias("_carry"))
 
-    out = inner.join(carry, [*keys, _BUCKET], "left")
+    out = _join_back(inner, carry, keys)
     return out.withColumn(name, F.coalesce(F.col("_inner"), F.col("_carry"))).drop("_inner", "_carry", _BUCKET)
 
 
@@ -76,7 +84,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     summary = df.groupBy(*keys, _BUCKET).agg(F.count(F.when(cond, F.lit(1))).alias("_n"))
     w_b = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, _BUCKET, F.sum("_n").over(w_b).alias("_carry"))
-    out = inner.join(carry, [*keys, _BUCKET], "left")
+    out = _join_back(inner, carry, keys)
     return (out.withColumn(name, (F.col("_inner") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint"))
             .drop("_inner", "_carry", _BUCKET))
 

@@ -20,17 +20,18 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_tables(spark: SparkSession, folder: str, database: str = "shop", patterns: str | None = None) -> DataFrame:
     """Rows of one database whose ``db.table`` matches a pattern list (default: all its tables)."""
-    return cl.filter_tables(_feed(spark, folder), database, patterns).select("feed_offset", "db", "table")
+    flat = cl.flatten_source(read_feed(spark, folder), topic_fallback=True)
+    return cl.filter_tables(flat, database, patterns).select("feed_offset", "db", "table")
 
 
 FILTER_TABLES_SQL = """
-SELECT feed_offset,
-       coalesce(source.db, split_part(topic, '.', 2)) AS db,
-       coalesce(source."table", split_part(topic, '.', 3)) AS "table"
-FROM cdc_feed
-WHERE coalesce(source.db, split_part(topic, '.', 2)) = 'shop'
-  AND regexp_full_match(coalesce(source.db, split_part(topic, '.', 2)) || '.' ||
-                        coalesce(source."table", split_part(topic, '.', 3)), 'shop.*')
+WITH t AS (
+  SELECT feed_offset,
+         CASE WHEN source IS NULL THEN split_part(topic, '.', 2) ELSE source.db END AS db,
+         CASE WHEN source IS NULL THEN split_part(topic, '.', 3) ELSE source."table" END AS "table"
+  FROM cdc_feed)
+SELECT feed_offset, db, "table" FROM t
+WHERE db = 'shop' AND regexp_full_match(db || '.' || "table", 'shop.*')
 """
 
 
