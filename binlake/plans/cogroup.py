@@ -48,9 +48,10 @@ def session_cogroup(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_
 
 SESSION_COGROUP_SQL = f"""
 WITH p AS ({PARSE_KV_LINES_SQL}),
-g AS (SELECT *, lag(arrival_ts) OVER (PARTITION BY key ORDER BY arrival_ts, stream, value) AS prev FROM p),
+n AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY arrival_ts, stream, value) AS rn FROM p),
+g AS (SELECT *, lag(arrival_ts) OVER (PARTITION BY key ORDER BY rn) AS prev FROM n),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR arrival_ts - prev > INTERVAL 30 SECOND THEN 1 ELSE 0 END)
-               OVER (PARTITION BY key ORDER BY arrival_ts, stream, value ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+               OVER (PARTITION BY key ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT key, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 30 SECOND AS session_end,
        coalesce(list(value ORDER BY arrival_ts, value) FILTER (WHERE stream = 'first'), []) AS first_values,
        coalesce(list(value ORDER BY arrival_ts, value) FILTER (WHERE stream = 'second'), []) AS second_values

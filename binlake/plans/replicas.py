@@ -171,10 +171,11 @@ def table_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
     present = F.col("state.present").cast("int")
     deltas = (running.withColumn("delta", present - F.coalesce(F.lag(present).over(w), F.lit(0)))
               .groupBy("db", "table", "hour").agg(F.sum("delta").alias("delta")))
-    global_end = ch.agg(F.date_trunc("hour", F.timestamp_millis(F.max("source_ts_ms"))).alias("h1"))
+    # The feed-wide last change time is one scalar; fetch it rather than join it.
+    last_ms = ch.agg(F.max("source_ts_ms")).first()[0]
+    h1 = F.date_trunc("hour", F.timestamp_millis(F.lit(last_ms)))
     starts = ch.groupBy("db", "table").agg(F.date_trunc("hour", F.timestamp_millis(F.min("source_ts_ms"))).alias("h0"))
-    grid = (starts.join(F.broadcast(global_end), F.lit(True))
-            .select("db", "table", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
+    grid = starts.select("db", "table", F.explode(F.sequence("h0", h1, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     wt = Window.partitionBy("db", "table").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return (grid.join(deltas, ["db", "table", "hour"], "left")
             .withColumn("live_rows", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(wt).cast("bigint"))
