@@ -40,7 +40,10 @@ def make_session_fn(gap_seconds: int = 30):
             s_start, s_last, s_streams, s_arrivals, s_vals = state.get
             start_us, last_us = s_start, s_last
             items = list(zip(s_arrivals, s_streams, s_vals))
-        batch = pd.concat(list(pdfs), ignore_index=True)
+        parts = [p for p in pdfs if len(p)]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
         micros = batch["arrival_ts"].astype("datetime64[us]").astype("int64")
         batch = batch.assign(_us=micros).sort_values(["_us", "stream", "value"], kind="stable")
         out = []
