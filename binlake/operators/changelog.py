@@ -82,12 +82,14 @@ def distinct_changes(feed: DataFrame, ops: Iterable[str] = ROW_OPS, where: Colum
                      key: Iterable[str] = CHANGE_KEY) -> DataFrame:
     """One row per change: copies collapse to the smallest ``feed_offset``.
 
-    ``feed`` must be flattened (:func:`flatten_source`). ``ops`` and ``where``
-    are applied before the shuffle so they reach the Parquet scan. The
-    aggregation has a map-side partial step; its key contains the log
-    position, so no single change key can be hot.
+    ``feed`` must be flattened (:func:`flatten_source`). Row changes and the
+    ``where`` filter (on key columns such as db and table) are selected before
+    the shuffle, so they reach the Parquet scan; ``ops`` then selects among the
+    collapsed changes by the op of their first copy. The aggregation has a
+    map-side partial step; its key contains the log position, so no single
+    change key can be hot.
     """
-    df = feed.where(F.col("op").isin(*tuple(ops)))
+    df = feed.where(F.col("op").isin(*ROW_OPS))
     if where is not None:
         df = df.where(where)
     key = list(key)
@@ -95,7 +97,11 @@ def distinct_changes(feed: DataFrame, ops: Iterable[str] = ROW_OPS, where: Colum
                if c in df.columns and c not in key]
     aggs = [F.min("feed_offset").alias("feed_offset"), F.min("arrival_ts").alias("arrival_ts")]
     aggs += [F.min_by(c, "feed_offset").alias(c) for c in carried]
-    return df.groupBy(*key).agg(*aggs)
+    out = df.groupBy(*key).agg(*aggs)
+    ops = tuple(ops)
+    if set(ops) != set(ROW_OPS):
+        out = out.where(F.col("op").isin(*ops))
+    return out
 
 
 def to_changelog(changes: DataFrame) -> DataFrame:

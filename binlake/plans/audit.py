@@ -173,18 +173,20 @@ def _kind_ok(value, kind):
             .otherwise(F.lit(True)))
 
 
-def image_findings(images: DataFrame, columns: DataFrame) -> DataFrame:
-    """Check images (``db``, ``table``, ``side``, ``image`` ...) against declared columns.
+def declared_columns(columns: DataFrame) -> DataFrame:
+    """Declared columns folded into one array per table: ``(db, table, declared)``."""
+    return (columns.select("db", F.col("table_name").alias("table"),
+                           F.struct(F.col("column_name").alias("name"),
+                                    declared_kind(F.col("column_type")).alias("kind")).alias("c"))
+            .groupBy("db", "table").agg(F.collect_list("c").alias("declared")))
+
 
-    The declared-column catalog is fixed and small, so it is folded into one
-    array per table and broadcast; each image is then checked with
-    higher-order functions and only findings are exploded.
+def finding_array(image, declared, reasons=("null_key", "missing_field", "unknown_field", "bad_value")):
+    """Findings of one image as ``array<struct<column, reason>>`` (empty when clean).
+
+    A null or absent id is the only finding of its image.
     """
-    declared = (columns.select("db", F.col("table_name").alias("table"),
-                               F.struct(F.col("column_name").alias("name"),
-                                        declared_kind(F.col("column_type")).alias("kind")).alias("c"))
-                .groupBy("db", "table").agg(F.collect_list("c").alias("declared")))
-    m = im.image_map("image")
+    m = im.image_map(image)
     keys = F.map_keys(m)
     idv = im.field(m, "id")
     null_key = idv.isNull() | F.is_variant_null(idv)
@@ -192,19 +194,38 @@ def image_findings(images: DataFrame, columns: DataFrame) -> DataFrame:
     def finding(column, reason):
         return F.struct(column.alias("column"), F.lit(reason).alias("reason"))
 
-    missing = F.transform(F.filter("declared", lambda d: ~F.array_contains(keys, d["name"])),
-                          lambda d: finding(d["name"], "missing_field"))
-    unknown = F.transform(F.filter(keys, lambda k: ~F.exists("declared", lambda d: d["name"] == k)),
-                          lambda k: finding(k, "unknown_field"))
-    bad = F.transform(
-        F.filter("declared", lambda d: F.array_contains(keys, d["name"])
-                 & ~F.is_variant_null(F.try_element_at(m, d["name"]))
-                 & ~_kind_ok(F.try_element_at(m, d["name"]), d["kind"])),
-        lambda d: finding(d["name"], "bad_value"))
-    all_findings = F.when(null_key, F.array(finding(F.lit("id"), "null_key"))).otherwise(
-        F.concat(missing, unknown, bad))
-    return (images.join(F.broadcast(declared), ["db", "table"])
-            .select("*", F.explode(all_findings).alias("_f"))
+    parts = []
+    if "missing_field" in reasons:
+        parts.append(F.transform(F.filter(declared, lambda d: ~F.array_contains(keys, d["name"])),
+                                 lambda d: finding(d["name"], "missing_field")))
+    if "unknown_field" in reasons:
+        parts.append(F.transform(F.filter(keys, lambda k: ~F.exists(declared, lambda d: d["name"] == k)),
+                                 lambda k: finding(k, "unknown_field")))
+    if "bad_value" in reasons:
+        parts.append(F.transform(
+            F.filter(declared, lambda d: F.array_contains(keys, d["name"])
+                     & ~F.is_variant_null(F.try_element_at(m, d["name"]))
+                     & ~_kind_ok(F.try_element_at(m, d["name"]), d["kind"])),
+            lambda d: finding(d["name"], "bad_value")))
+    rest = F.concat(*parts) if parts else F.array().cast("array<struct<column:string,reason:string>>")
+    if "null_key" not in reasons:
+        return F.when(null_key, F.array().cast("array<struct<column:string,reason:string>>")).otherwise(rest)
+    return F.when(null_key, F.array(finding(F.lit("id"), "null_key"))).otherwise(rest)
+
+
+def with_declared(df: DataFrame, columns: DataFrame) -> DataFrame:
+    """Attach each table's declared columns; the catalog is fixed and small, so it is broadcast."""
+    return df.join(F.broadcast(declared_columns(columns)), ["db", "table"])
+
+
+def image_findings(images: DataFrame, columns: DataFrame) -> DataFrame:
+    """Check images (``db``, ``table``, ``side``, ``image`` ...) against declared columns.
+
+    Each image is checked with higher-order functions over its table's
+    declared columns; only findings are exploded into rows.
+    """
+    checked = with_declared(images, columns)
+    return (checked.select("*", F.explode(finding_array(F.col("image"), F.col("declared"))).alias("_f"))
             .select("*", "_f.column", "_f.reason").drop("_f", "declared"))
 
 

@@ -19,7 +19,7 @@ from binlake.operators import changelog as cl
 from binlake.operators.ordered import log_bucket, neighbor, running_count
 from binlake.plans import catalog as cat
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
-from binlake.plans.audit import image_findings
+from binlake.plans.audit import finding_array, with_declared
 from binlake.sinks import keyed
 from binlake.session import new_work_dir
 from binlake.sources.tables import read_feed, read_table
@@ -188,15 +188,15 @@ def validate_after_images(changes: DataFrame, columns: DataFrame) -> tuple[DataF
     """Split changes into (applicable, quarantined-with-reasons) by their after image.
 
     A change is quarantined when its after image has a null or absent id or a
-    value of the wrong JSON kind for its declared column.
+    value of the wrong JSON kind for its declared column. The check is a
+    projection over each row (after a broadcast of the fixed catalog), so
+    splitting needs no shuffle.
     """
-    imgs = changes.select("*", F.lit("after").alias("side"), F.col("after").alias("image"))
-    found = image_findings(imgs, columns).where(F.col("reason").isin("null_key", "bad_value"))
-    keyc = list(cl.CHANGE_KEY)
-    reasons = found.groupBy(*keyc).agg(
-        F.array_sort(F.collect_set(F.concat_ws(":", "column", "reason"))).alias("reasons"))
-    bad = changes.join(reasons, keyc, "inner")
-    good = changes.join(reasons, keyc, "left_anti")
+    found = finding_array(F.col("after"), F.col("declared"), reasons=("null_key", "bad_value"))
+    checked = with_declared(changes, columns).withColumn(
+        "reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"]))).drop("declared")
+    good = checked.where(F.size("reasons") == 0).drop("reasons")
+    bad = checked.where(F.size("reasons") > 0)
     return good, bad
 
 
@@ -212,14 +212,14 @@ def decode_rows(spark: SparkSession, folder: str, db: str = "shop", table: str =
     spec = specs[(db, table)]
     rec = table_changelog(spark, folder, db, table)
     cols = read_table(spark, folder, "source_columns")
-    imgs = rec.select("*", F.lit("image").alias("side"), F.col("json").alias("image"))
-    found = image_findings(imgs, cols).where(F.col("reason").isin("null_key", "bad_value"))
-    rkey = ["file", "pos", "row", "msg_key", "sub"]
-    reasons = found.groupBy(*rkey).agg(
-        F.array_sort(F.collect_set(F.concat_ws(":", "column", "reason"))).alias("reasons"))
-    (rec.join(reasons, rkey).select("db", "table", "msg_key", "kind", "file", "pos", "row", "sub", "json", "reasons")
+    found = finding_array(F.col("json"), F.col("declared"), reasons=("null_key", "bad_value"))
+    checked = (with_declared(rec, cols)
+               .withColumn("reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"])))
+               .drop("declared"))
+    (checked.where(F.size("reasons") > 0)
+     .select("db", "table", "msg_key", "kind", "file", "pos", "row", "sub", "json", "reasons")
      .write.mode("overwrite").parquet(quarantine or new_work_dir(spark, f"quarantine-{table}")))
-    good = rec.join(reasons, rkey, "left_anti")
+    good = checked.where(F.size("reasons") == 0)
     return good.select("kind", "file", "pos", "row", "sub", decode_image(F.col("json"), spec.columns).alias("_v")) \
         .select("kind", "file", "pos", "row", "sub", "_v.*")
 
@@ -267,8 +267,10 @@ def write_replicas(spark: SparkSession, changes: DataFrame, specs: list[cat.Tabl
     ``columns`` is given, changes failing validation are quarantined instead of
     applied. Only targets with rows in the batch are written.
     """
+    checked = None
     if columns is not None:
         changes, bad = validate_after_images(changes, columns)
+        checked = changes = changes.persist()
         if quarantine_root:
             bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
     present = {(r["db"], r["table"]) for r in changes.select("db", "table").distinct().collect()}
@@ -277,6 +279,8 @@ def write_replicas(spark: SparkSession, changes: DataFrame, specs: list[cat.Tabl
             continue
         rows = replica_rows(changes.where((F.col("db") == spec.db) & (F.col("table") == spec.table)), spec)
         keyed.upsert_batch(rows, root, spec.target, ["id"], batch_id, [c.name for c in spec.columns])
+    if checked is not None:
+        checked.unpersist()
 
 
 def replica_state(spark: SparkSession, root: str, specs: list[cat.TableSpec]) -> DataFrame:
