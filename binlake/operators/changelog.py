@@ -93,17 +93,30 @@ def distinct_changes(feed: DataFrame, ops: Iterable[str] = ROW_OPS, where: Colum
     if where is not None:
         df = df.where(where)
     key = list(key)
-    carried = [c for c in ("op", "before", "after", "source_ts_ms", "gtid", "snapshot", "ts_ms", "ddl", "topic")
+    carried = [c for c in ("before", "after", "source_ts_ms", "gtid", "snapshot", "ts_ms", "ddl", "topic")
                if c in df.columns and c not in key]
-    aggs = [F.min("feed_offset").alias("feed_offset"), F.min("arrival_ts").alias("arrival_ts")]
+    # The op travels as a small integer code: with only fixed-width buffers
+    # (offset, arrival, op code, times) the aggregation can run as a hash
+    # aggregation whenever the images are not needed downstream.
+    aggs = [F.min("feed_offset").alias("feed_offset"), F.min("arrival_ts").alias("arrival_ts"),
+            F.min_by(_op_code(F.col("op")), "feed_offset").alias("_op")]
     aggs += [F.min_by(c, "feed_offset").alias(c) for c in carried]
     out = df.groupBy(*key).agg(*aggs)
+    out = out.withColumn("op", _op_name(F.col("_op"))).drop("_op")
     ops = tuple(ops)
     if set(ops) != set(ROW_OPS):
         out = out.where(F.col("op").isin(*ops))
     return out
 
 
+def _op_code(op: Column) -> Column:
+    return (F.when(op == "r", 0).when(op == "c", 1).when(op == "u", 2).when(op == "d", 3)).cast("tinyint")
+
+
+def _op_name(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(o) for o in ROW_OPS]), code.cast("int") + 1)
+
+
 def to_changelog(changes: DataFrame) -> DataFrame:
     """Turn envelopes into changelog records.
 

@@ -40,13 +40,18 @@ def table_changelog(spark: SparkSession, folder: str, db: str, table: str) -> Da
 
 # -------------------------------------------------------------- current state
 
-def latest_records(records: DataFrame, key: Column, keep_deletes: bool = False) -> DataFrame:
+RECORD_COLUMNS = ("kind", "file", "pos", "row", "sub", "json")
+
+
+def latest_records(records: DataFrame, key: Column, keep_deletes: bool = False,
+                   columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """Last record per key in ``(file, pos, row, sub)`` order; ``-U`` ignored.
 
+    Only ``columns`` travel through the reduction, so the scan reads no more.
     Deleted keys are dropped after the reduction unless ``keep_deletes``.
     """
     rec = records.where(F.col("kind") != cl.UPDATE_BEFORE).withColumn("_key", key).where(F.col("_key").isNotNull())
-    payload = F.struct(*[F.col(c) for c in rec.columns if c != "_key"])
+    payload = F.struct(*[F.col(c) for c in columns])
     out = (rec.groupBy("_key").agg(F.max_by(payload, cl.seq_struct("sub")).alias("_w"))
            .select(F.col("_key"), "_w.*"))
     if not keep_deletes:
