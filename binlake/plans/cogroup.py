@@ -170,3 +170,18 @@ def running_text(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_SEC
     r = running_cogroup(spark, folder, gap_seconds)
     return r.select("stream", "arrival_ts", "key",
                     se.render(F.col("key"), F.col("first_values"), F.col("second_values")).alias("text"))
+
+
+RUNNING_COGROUP_SQL = f"""
+WITH p AS ({PARSE_KV_LINES_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY arrival_ts, stream, value) AS rn FROM p),
+g AS (SELECT *, lag(arrival_ts) OVER (PARTITION BY key ORDER BY rn) AS prev FROM n),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR arrival_ts - prev > INTERVAL 30 SECOND THEN 1 ELSE 0 END)
+               OVER (PARTITION BY key ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+st AS (SELECT *, min(arrival_ts) OVER (PARTITION BY key, sid) AS session_start FROM s)
+SELECT a.stream, a.arrival_ts, a.key, a.value, a.session_start,
+       coalesce(list(b.value ORDER BY b.arrival_ts, b.value) FILTER (WHERE b.stream = 'first'), []) AS first_values,
+       coalesce(list(b.value ORDER BY b.arrival_ts, b.value) FILTER (WHERE b.stream = 'second'), []) AS second_values
+FROM st a JOIN st b ON a.key = b.key AND a.sid = b.sid AND b.arrival_ts <= a.arrival_ts
+GROUP BY a.stream, a.arrival_ts, a.key, a.value, a.session_start, a.rn
+"""

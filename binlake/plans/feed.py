@@ -251,3 +251,13 @@ def archive_changelog(spark: SparkSession, folder: str, root: str | None = None)
     write_archive(archive_records(read_feed(spark, folder)), root)
     return spark.read.parquet(root).select(
         "db", "table", "change_date", "msg_key", "kind", "file", "pos", "row", "sub", "json")
+
+
+ARCHIVE_CHANGELOG_SQL = f"""
+WITH ch AS ({DISTINCT_CHANGES_SQL})
+SELECT db, "table", make_timestamp(ts_ms * 1000)::DATE AS change_date, msg_key, r.kind, file, pos, "row", r.sub, r.json
+FROM ch, LATERAL (SELECT unnest(CASE
+       WHEN op IN ('r', 'c') THEN [{{'kind': '+I', 'sub': 0, 'json': after}}]
+       WHEN op = 'd' THEN [{{'kind': '-D', 'sub': 0, 'json': before}}]
+       ELSE [{{'kind': '-U', 'sub': 0, 'json': before}}, {{'kind': '+U', 'sub': 1, 'json': after}}] END) AS r) t(r)
+"""

@@ -18,6 +18,7 @@ from binlake.plans.replicas import latest_records
 from binlake.session import new_work_dir
 from binlake.sinks import keyed
 from binlake.sources.tables import read_feed
+from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.streaming.clean_feed import read_clean_stream, run_available, start_clean_stream
 
 TARGET = "dwd_contract_bill_mapping_data"
@@ -366,3 +367,45 @@ def maintain_wide_table(spark: SparkSession, folder: str, root: str | None = Non
     root = root or f"{work}/warehouse"
     create_wide_target(spark, root, TARGET)
     return run_wide_table(spark, folder, root, work, glob="cdc_feed*.parquet")
+
+
+SPLIT_PARENT_DETAIL_SQL = f"""
+WITH ch AS ({DISTINCT_CHANGES_SQL}),
+rec AS (
+  SELECT "table" AS t, msg_key, file, pos, "row", r.kind, r.sub, r.json
+  FROM ch, LATERAL (SELECT unnest(CASE
+         WHEN op IN ('r', 'c') THEN [{{'kind': '+I', 'sub': 0, 'json': after}}]
+         WHEN op = 'd' THEN [{{'kind': '-D', 'sub': 0, 'json': before}}]
+         ELSE [{{'kind': '-U', 'sub': 0, 'json': before}}, {{'kind': '+U', 'sub': 1, 'json': after}}] END) AS r) x(r)
+  WHERE db = 'shop' AND "table" IN ('data', 'data_detail'))
+SELECT 'data' AS side, msg_key, kind, file, pos, "row", sub,
+       CASE WHEN json_type(json, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json ->> '$.id' AS BIGINT) END AS join_key
+FROM rec WHERE t = 'data'
+UNION ALL
+SELECT 'data_detail', msg_key, kind, file, pos, "row", sub, TRY_CAST(json ->> '$.data_id' AS BIGINT)
+FROM rec WHERE t = 'data_detail' AND json_type(json, '$.data_id') IN ('BIGINT', 'UBIGINT')
+"""
+
+PROJECT_TO_TARGET_SQL = f"""
+WITH ch AS ({DISTINCT_CHANGES_SQL}),
+rec AS (
+  SELECT file, pos, "row", r.sub, r.json
+  FROM ch, LATERAL (SELECT unnest(CASE
+         WHEN op IN ('r', 'c') THEN [{{'sub': 0, 'json': after}}]
+         WHEN op = 'd' THEN [{{'sub': 0, 'json': before}}]
+         ELSE [{{'sub': 0, 'json': before}}, {{'sub': 1, 'json': after}}] END) AS r) x(r)
+  WHERE db = 'shop' AND "table" = 'data_detail')
+SELECT file, pos, "row", sub, '+I' AS kind, TRY_CAST(json ->> '$.id' AS BIGINT) AS id,
+       TRY_CAST(json ->> '$.data_id' AS BIGINT) AS data_id, TRY_CAST(json ->> '$.cust' AS BIGINT) AS cust,
+       json ->> '$.status' AS status, TRY_CAST(json ->> '$.amount' AS DECIMAL(20, 4)) AS amount
+FROM rec
+WHERE json_type(json, '$.id') IN ('BIGINT', 'UBIGINT')
+  AND coalesce(json_type(json, '$.amount'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+"""
+
+UPSERT_EXISTING_TABLE_SQL = f"""
+WITH p AS ({PROJECT_TO_TARGET_SQL})
+SELECT id, arg_max(data_id, (file, pos, "row", sub)) AS data_id, arg_max(cust, (file, pos, "row", sub)) AS cust,
+       arg_max(status, (file, pos, "row", sub)) AS status, arg_max(amount, (file, pos, "row", sub)) AS amount
+FROM p GROUP BY id
+"""

@@ -20,6 +20,8 @@ def canon(v, float_digits=9):
     if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float)):
+        if float(v).is_integer():
+            return ("n", float(v))
         return ("n", float(f"{float(v):.{float_digits}g}"))
     if isinstance(v, (np.integer, int)) and not isinstance(v, (bool, np.bool_)):
         return ("n", float(f"{float(v):.{float_digits}g}") if abs(int(v)) >= 2 ** 53 else float(int(v)))
@@ -27,6 +29,8 @@ def canon(v, float_digits=9):
         return ("n", float(f"{float(v):.{float_digits}g}"))
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
