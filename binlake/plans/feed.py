@@ -70,17 +70,24 @@ def changelog(spark: SparkSession, folder: str, ops=cl.ROW_OPS, where=None) -> D
     return cl.to_changelog(cl.distinct_changes(_feed(spark, folder), ops=ops, where=where))
 
 
-def route_by_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of registered tables tagged with their replica target; others dropped.
+def route_records(records: DataFrame, tables: DataFrame) -> DataFrame:
+    """Tag records of registered tables with their target; records of other tables are dropped.
 
     Routing matches database and table together against the capture list
     (a small, fixed catalog table, so it is broadcast).
     """
-    targets = (read_table(spark, folder, "source_tables").where("registered")
+    targets = (tables.where("registered")
                .select(F.col("db"), F.col("table_name").alias("table"), "target").dropDuplicates(["db", "table"]))
-    records = changelog(spark, folder)
-    return (records.join(F.broadcast(targets), ["db", "table"])
-            .select("target", "msg_key", "kind", "file", "pos", "row", "sub"))
+    return records.join(F.broadcast(targets), ["db", "table"])
+
+
+def route_by_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Split the shared changelog into one output folder per registered target."""
+    out = output or new_work_dir(spark, "routed")
+    routed = route_records(changelog(spark, folder), read_table(spark, folder, "source_tables"))
+    (routed.select("target", "msg_key", "kind", "file", "pos", "row", "sub", "json")
+     .write.mode("overwrite").partitionBy("target").parquet(out))
+    return spark.read.parquet(out).select("target", "msg_key", "kind", "file", "pos", "row", "sub")
 
 
 def split_by_target(routed: DataFrame, targets: list[str]) -> dict[str, DataFrame]:

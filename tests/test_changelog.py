@@ -56,3 +56,23 @@ def test_filter_tables_anchors_patterns_and_uses_topic_for_tombstones(spark):
     assert sorted(r.feed_offset for r in cl.filter_tables(flat).collect()) == [1, 2, 4]
     assert [r.feed_offset for r in cl.filter_tables(flat, "shop", "shop.data").collect()] == [1]
     assert sorted(r.feed_offset for r in cl.filter_tables(flat, "shop", "shop.data.*, shop.aud.*").collect()) == [1, 2, 4]
+
+
+def test_archive_rerun_replaces_partitions(spark, tmp_path):
+    from conftest import folder
+    from binlake.plans import feed as jobs
+    root = str(tmp_path / "archive")
+    first = jobs.archive_changelog(spark, folder("sf0.001"), root=root).count()
+    again = jobs.archive_changelog(spark, folder("sf0.001"), root=root)
+    assert again.count() == first
+    assert again.dropDuplicates(["db", "table", "msg_key", "file", "pos", "row", "sub"]).count() == first
+
+
+def test_route_by_table_writes_one_folder_per_target(spark, tmp_path):
+    import os
+    from conftest import folder
+    from binlake.plans import feed as jobs
+    out = str(tmp_path / "routed")
+    jobs.route_by_table(spark, folder("sf0.001"), output=out).count()
+    assert sorted(d for d in os.listdir(out) if d.startswith("target=")) == [
+        "target=ods_sync_customer", "target=ods_sync_data", "target=ods_sync_data_detail", "target=ods_sync_time_type"]
