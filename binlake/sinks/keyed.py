@@ -120,6 +120,25 @@ def current(spark: SparkSession, root: str, name: str, key: list[str] | None = N
     return state.select(*out)
 
 
+def compact(spark: SparkSession, root: str, name: str, new_root: str, key: list[str] | None = None) -> None:
+    """Write a compacted version of a table under ``new_root``.
+
+    The new version holds one batch, ``compacted``: the last change per key
+    over every batch of the old version, delete markers included, so replays
+    of older changes into the new version still cannot revive deleted rows.
+    The old version is left as it is.
+    """
+    schema = table_schema(spark, root, name)
+    columns = [f.name for f in schema.fields]
+    key = key or ["id"]
+    create_table(spark, new_root, name, schema, table_properties(spark, root, name))
+    changes_path = f"{_path(root, name)}/changes"
+    if not _fs_exists(spark, changes_path):
+        return
+    log = spark.read.option("basePath", changes_path).parquet(changes_path).drop("batch")
+    upsert_batch(log, new_root, name, key, "compacted", columns)
+
+
 META_TYPE = T.StructType([
     T.StructField("op", T.StringType()), T.StructField("file", T.StringType()),
     T.StructField("pos", T.LongType()), T.StructField("row", T.IntegerType()),

@@ -41,3 +41,14 @@ def test_replays_and_delete_markers(spark, tmp_path):
     keyed.upsert_batch(b1, root, "t", ["id"], "s1", ["id", "v"])       # replayed batch
     keyed.upsert_batch(changes(spark, [(2, "old", 2, False)]), root, "t", ["id"], "s3", ["id", "v"])  # older replay
     assert state(spark, root) == [(1, "a2")]
+
+
+def test_compaction_keeps_rows_and_delete_markers(spark, tmp_path):
+    root, new_root = str(tmp_path / "v1"), str(tmp_path / "v2")
+    keyed.create_table(spark, root, "t", SCHEMA)
+    keyed.upsert_batch(changes(spark, [(1, "a", 1, False), (2, "b", 2, False)]), root, "t", ["id"], "s1", ["id", "v"])
+    keyed.upsert_batch(changes(spark, [(2, None, 3, True), (3, "c", 4, False)]), root, "t", ["id"], "s2", ["id", "v"])
+    keyed.compact(spark, root, "t", new_root)
+    assert state(spark, new_root) == state(spark, root) == [(1, "a"), (3, "c")]
+    keyed.upsert_batch(changes(spark, [(2, "old", 2, False)]), new_root, "t", ["id"], "s3", ["id", "v"])
+    assert state(spark, new_root) == [(1, "a"), (3, "c")]
