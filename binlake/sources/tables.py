@@ -117,3 +117,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
 def stream_feed(spark: SparkSession, folder: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, folder, "cdc_feed", glob, max_files_per_trigger)
+
+
+def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int,
+                       upper_bound: int, num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a source table directly over JDBC, split into ``num_partitions`` range reads.
+
+    Each task reads one range of ``partition_column`` (usually the integer
+    primary key), so the snapshot is read in parallel instead of through one
+    connection. Feed the result to
+    :func:`binlake.plans.encodings.snapshot_changes` or the replication backfill.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=properties or {})
