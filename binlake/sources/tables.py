@@ -89,8 +89,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _pin_utc(spark: SparkSession) -> None:
+    """All times in binlake are UTC: hour, minute and date buckets must not
+    depend on where the session runs."""
+    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of ``<folder>/<name>.parquet`` with its declared schema."""
+    _pin_utc(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, name))
@@ -107,6 +115,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     ``glob`` defaults to ``<name>*.parquet`` so one folder can hold several
     tables' landing files side by side.
     """
+    _pin_utc(spark)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", glob or f"{name}*.parquet"))
     if max_files_per_trigger:
