@@ -232,18 +232,17 @@ def image_findings(images: DataFrame, columns: DataFrame) -> DataFrame:
 def validate_envelopes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Null keys, missing and unknown fields and wrongly typed values in row images.
 
-    The failing changes are written to ``quarantine`` (a fresh folder under
-    the checkpoint root by default) with their reasons.
+    Every finding is written once to ``quarantine`` (a fresh folder under the
+    checkpoint root by default) together with the failing change's identity
+    and image, partitioned by table; the result is read back from there.
     """
     ch = _changes(spark, folder)
     imgs = _sides(ch.select(*ROW_KEY, "file", "pos", "row", "feed_offset", "before", "after"))
     found = image_findings(imgs, read_table(spark, folder, "source_columns"))
     quarantine = quarantine or new_work_dir(spark, "envelope_quarantine")
-    if quarantine:
-        (found.groupBy("feed_offset", *ROW_KEY, "file", "pos", "row")
-         .agg(F.array_sort(F.collect_set(F.concat_ws(":", "side", "column", "reason"))).alias("reasons"))
-         .write.mode("overwrite").parquet(quarantine))
-    return found.select("feed_offset", "db", "table", "side", "column", "reason")
+    (found.select("feed_offset", *ROW_KEY, "file", "pos", "row", "side", "column", "reason", "image")
+     .write.mode("overwrite").partitionBy("db", "table").parquet(quarantine))
+    return spark.read.parquet(quarantine).select("feed_offset", "db", "table", "side", "column", "reason")
 
 
 # --------------------------------------------------------- snapshot hand-off
