@@ -12,6 +12,9 @@ function of the order, such as a log-position range or a time slice):
    those summaries, whose size per key is bounded by the number of buckets;
 4. the carried value is joined back on ``(key, bucket)``.
 
+The input is checkpointed once, so its upstream runs once; the full data is
+shuffled only for the in-bucket window, whose partitioning the join back reuses.
+
 The bucket expression must be non-decreasing in the order. Order columns must
 break ties for a deterministic result.
 """
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from binlake.session import checkpoint_root
+
 _BUCKET = "_bucket"
 
 
@@ -30,8 +35,16 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_BUCKET, bucket)
+def _with_bucket(df: DataFrame, bucket: Column, keys: Sequence[str]) -> DataFrame:
+    """Add the bucket and checkpoint the input.
+
+    The in-bucket window and the per-bucket summary both read the input; the
+    two branches need different columns, so Spark would otherwise compute the
+    upstream (scan and de-duplication shuffle) twice. A reliable checkpoint to
+    the session's checkpoint folder runs it once and cuts lineage for recovery.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.withColumn(_BUCKET, bucket).checkpoint(eager=True)
 
 
 def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +70,7 @@ def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: C
     o = F.when(cond, F.struct(*_cols(order)))
     order_cols = [c.desc() if desc else c.asc() for c in _cols(order)]
     bucket_col = F.col(_BUCKET).desc() if desc else F.col(_BUCKET).asc()
-    df = _with_bucket(df, bucket)
+    df = _with_bucket(df, bucket, keys)
 
     end = Window.currentRow if include_current else -1
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
@@ -77,7 +90,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     """Add ``name``: how many rows of the same key up to and including the
     current one (in ``order``) satisfy ``where``."""
     cond = where if where is not None else F.lit(True)
-    df = _with_bucket(df, bucket)
+    df = _with_bucket(df, bucket, keys)
     w_in = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = df.withColumn("_inner", F.count(F.when(cond, F.lit(1))).over(w_in))
