@@ -79,3 +79,21 @@ def test_integer_field_is_strict(spark):
     df = spark.createDataFrame([('{"d":5}',), ('{"d":"5"}',), ('{"d":5.5}',), ('{"e":1}',), ('{"d":null}',),
                                 ('{"x":{"d":3}}',)], "j string")
     assert one(df, im.integer_field(F.col("j"), "d")) == [5, None, None, None, None, None]
+
+
+def test_compat_profile_lands_fixed_types_as_strings(spark):
+    from binlake.functions.types import compat_spark_type
+    df = spark.createDataFrame([("bigint(20) unsigned",), ("decimal(18,2)",), ("date",), ("timestamp",),
+                                ("datetime(3)",), ("binary(4)",), ("int(10) unsigned",)], "t string")
+    assert one(df, compat_spark_type(F.col("t"))) == [
+        "bigint", "string", "string", "string", "timestamp", "string", "int"]
+
+
+def test_rows_json_epoch_temporals(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.datetime(2022, 6, 8, 19, 59, 56, 120999), dt.date(2022, 6, 9))],
+                               "ts timestamp, d date")
+    doc = json.loads(one(df, enc.rows_json(df, "epoch"))[0])
+    assert doc == {"ts": 1654718396120, "d": 19152}
+    doc = json.loads(one(df, enc.rows_json(df))[0])
+    assert doc == {"ts": "2022-06-08T19:59:56.12Z", "d": "2022-06-09"}

@@ -67,3 +67,28 @@ def test_replication_restart_equals_one_run(spark, tmp_path):
     expected = duck(path).sql(REPLICATE_DATABASE_SQL).df()
     assert_same(got, expected)
     assert_same(again, expected)
+
+
+def test_session_stream_equals_batch(spark, tmp_path):
+    import datetime as dt
+
+    from binlake.operators.sessions import parse_lines
+    from binlake.streaming.sessions import session_cogroup_stream
+
+    path = folder("sf0.001")
+    landing = str(tmp_path / "landing")
+    lines = read_table(spark, path, "kv_lines")
+    land_slices(lines, landing)
+    # A made-up line a day after the data moves the watermark past every real session.
+    flush = spark.createDataFrame([("first", dt.datetime(2024, 3, 20), "flush-key,flush")],
+                                  "stream string, arrival_ts timestamp, line string")
+    flush.write.parquet(f"{landing}/slice=9")
+    parsed, _ = parse_lines(stream_table(spark, f"{landing}/*", "kv_lines", glob="*.parquet",
+                                         max_files_per_trigger=1))
+    out = str(tmp_path / "out")
+    q = (session_cogroup_stream(parsed).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ckpt")).outputMode("append")
+         .trigger(availableNow=True).start())
+    run_available(q)
+    got = spark.read.parquet(out)
+    assert_same(got, cogroup.session_cogroup(spark, path).toPandas())
