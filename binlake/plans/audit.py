@@ -16,7 +16,7 @@ from binlake.functions import images as im
 from binlake.operators import changelog as cl
 from binlake.operators.ordered import log_bucket, neighbor
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
-from binlake.session import new_work_dir
+from binlake.session import checkpoint_root, new_work_dir
 from binlake.sources.tables import read_feed, read_table
 
 ROW_KEY = ["db", "table", "msg_key"]
@@ -306,13 +306,13 @@ def follow_moves(spark: SparkSession, moves: DataFrame, max_hops: int | None = N
     shared checkpoint folder so lineage stays short.
     """
     seq = F.struct("file", "pos", "row")
-    mv = moves.select("db", "table", "from_id", "to_id", "to_text", seq.alias("seq")).persist()
+    checkpoint_root(spark)
+    mv = moves.select("db", "table", "from_id", "to_id", "to_text", seq.alias("seq")).checkpoint()
     first = (moves.groupBy("db", "table", "from_id")
              .agg(F.min_by(F.struct("to_id", "to_text", seq.alias("seq"), "from_text"), seq).alias("m"))
              .select("db", "table", F.col("m.from_text").alias("original_id"), F.col("m.to_id").alias("cur"),
                      F.col("m.to_text").alias("cur_text"), F.col("m.seq").alias("cur_seq"),
                      F.lit(1).alias("hops")))
-    new_work_dir(spark, "chains")  # makes sure a checkpoint folder exists
     state = first.checkpoint()
     active = state
     done_parts = []
