@@ -92,3 +92,29 @@ def test_session_stream_equals_batch(spark, tmp_path):
     run_available(q)
     got = spark.read.parquet(out)
     assert_same(got, cogroup.session_cogroup(spark, path).toPandas())
+
+
+def test_streaming_counts_equal_batch(spark, tmp_path):
+    from binlake.plans import monitoring
+    from binlake.sinks import keyed
+    from binlake.streaming.clean_feed import read_clean_stream, start_clean_stream
+    from binlake.streaming.monitoring import change_volume_counts, distinct_key_estimates, start_counts
+
+    path = folder("sf0.001")
+    landing = str(tmp_path / "landing")
+    land_slices(read_feed(spark, path), landing)
+    work = str(tmp_path / "w")
+    run_available(start_clean_stream(spark, f"{landing}/*", f"{work}/clean", f"{work}/c0", glob="*.parquet"))
+    key = ["db", "table", "op", "minute"]
+    run_available(start_counts(spark, change_volume_counts(read_clean_stream(spark, f"{work}/clean", event_time="source_ts")), key,
+                               f"{work}/wh", "volume", f"{work}/c1"))
+    got = keyed.current(spark, f"{work}/wh", "volume", key=key)
+    assert_same(got, monitoring.change_volume_by_minute(spark, path).toPandas())
+    hkey = ["db", "table", "hour"]
+    run_available(start_counts(spark, distinct_key_estimates(read_clean_stream(spark, f"{work}/clean", event_time="source_ts")), hkey,
+                               f"{work}/wh", "keys", f"{work}/c2"))
+    approx = keyed.current(spark, f"{work}/wh", "keys", key=hkey).toPandas()
+    exact = duck(path).sql(monitoring.APPROX_DISTINCT_CHANGED_KEYS_SQL).df()
+    merged = approx.merge(exact, on=hkey, suffixes=("", "_exact"))
+    assert len(merged) == len(exact) == len(approx)
+    assert ((merged.approx_keys - merged.approx_keys_exact).abs() <= 0.05 * merged.approx_keys_exact).all()
