@@ -7,6 +7,7 @@ and a streaming query fails fast if a landed file does not match.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SOURCE_STRUCT = T.StructType([
@@ -139,3 +140,36 @@ def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, partition_colu
     """
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
                            numPartitions=num_partitions, properties=properties or {})
+
+
+#: Envelope fields as they appear in JSON text; row images stay variant so no digit is lost.
+_JSON_ENVELOPE = T.StructType([
+    T.StructField("before", T.VariantType()), T.StructField("after", T.VariantType()),
+    T.StructField("source", SOURCE_STRUCT), T.StructField("op", T.StringType()),
+    T.StructField("ts_ms", T.LongType()), T.StructField("ddl", T.StringType()),
+])
+
+
+def parse_json_envelopes(lines: DataFrame, value: str = "value", key: str | None = None,
+                         topic: str | None = None, offset: str | None = None,
+                         arrival: str | None = None) -> DataFrame:
+    """Debezium-style JSON envelopes (one per row of ``value``) -> the feed schema.
+
+    Works on a batch or a streaming DataFrame, e.g. ``spark.readStream.text(path)``
+    or a Kafka source's ``CAST(value AS STRING)``. Row images are re-encoded
+    from variant: every digit is kept, object keys come out sorted. Columns not
+    given (key, topic, offset, arrival time) are taken from the envelope where
+    possible or left null; the arrival time defaults to the read time.
+    """
+    env = F.from_json(F.col(value), _JSON_ENVELOPE)
+    src = F.col("_e.source")
+    default_topic = F.concat_ws(".", src.getField("name"), src.getField("db"), src.getField("table"))
+    parsed = lines.withColumn("_e", env)
+    return parsed.select(
+        (F.col(offset).cast("long") if offset else F.lit(None).cast("long")).alias("feed_offset"),
+        (F.col(topic) if topic else default_topic).alias("topic"),
+        (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("msg_key"),
+        F.col("_e.op").alias("op"),
+        F.to_json(F.col("_e.before")).alias("before"), F.to_json(F.col("_e.after")).alias("after"),
+        src.alias("source"), F.col("_e.ts_ms").alias("ts_ms"), F.col("_e.ddl").alias("ddl"),
+        (F.col(arrival).cast("timestamp") if arrival else F.current_timestamp()).alias("arrival_ts"))

@@ -76,3 +76,28 @@ def test_route_by_table_writes_one_folder_per_target(spark, tmp_path):
     jobs.route_by_table(spark, folder("sf0.001"), output=out).count()
     assert sorted(d for d in os.listdir(out) if d.startswith("target=")) == [
         "target=ods_sync_customer", "target=ods_sync_data", "target=ods_sync_data_detail", "target=ods_sync_time_type"]
+
+
+def test_json_envelope_lines_round_trip(spark):
+    import json as js
+
+    from conftest import folder
+    from binlake.sources.tables import parse_json_envelopes, read_feed
+
+    feed = read_feed(spark, folder("sf0.001")).where(F.col("source").isNotNull())
+    # Envelope text as a connector writes it: images nested as JSON objects.
+    text = feed.select("feed_offset", "msg_key", "arrival_ts",
+                       F.to_json(F.struct(F.parse_json("before").alias("before"), F.parse_json("after").alias("after"),
+                                          "source", "op", "ts_ms", "ddl")).alias("value"))
+    back = parse_json_envelopes(text, key="msg_key", offset="feed_offset", arrival="arrival_ts")
+    got = {r.feed_offset: r for r in back.collect()}
+    for r in feed.collect():
+        b = got[r.feed_offset]
+        assert (b.op, b.msg_key, b.source, b.ts_ms, b.arrival_ts) == (r.op, r.msg_key, r.source, r.ts_ms, r.arrival_ts)
+        for side in ("before", "after"):
+            want, have = getattr(r, side), getattr(b, side)
+            if want is None:
+                assert have is None
+            else:
+                from decimal import Decimal
+                assert js.loads(have, parse_float=Decimal) == js.loads(want, parse_float=Decimal)
