@@ -35,7 +35,17 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _with_bucket(df: DataFrame, bucket: Column, keys: Sequence[str]) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the session's checkpoint folder.
+
+    Use it when one input feeds several ordered scans (pass ``checkpoint=False``
+    to them) or other branches, so its upstream runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _with_bucket(df: DataFrame, bucket: Column, keys: Sequence[str], checkpoint: bool = True) -> DataFrame:
     """Add the bucket and checkpoint the input.
 
     The in-bucket window and the per-bucket summary both read the input; the
@@ -43,8 +53,8 @@ def _with_bucket(df: DataFrame, bucket: Column, keys: Sequence[str]) -> DataFram
     upstream (scan and de-duplication shuffle) twice. A reliable checkpoint to
     the session's checkpoint folder runs it once and cuts lineage for recovery.
     """
-    checkpoint_root(df.sparkSession)
-    return df.withColumn(_BUCKET, bucket).checkpoint(eager=True)
+    df = df.withColumn(_BUCKET, bucket)
+    return checkpointed(df) if checkpoint else df
 
 
 def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,11 +67,12 @@ def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFr
 
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: Column,
              name: str, *, direction: str = "prev", where: Column | None = None,
-             include_current: bool = False) -> DataFrame:
+             include_current: bool = False, checkpoint: bool = True) -> DataFrame:
     """Add column ``name``: ``value`` of the nearest row of the same key before
     (``direction="prev"``) or after (``"next"``) the current row in ``order``,
     among rows where ``where`` holds. ``include_current`` lets the current row
-    count as its own neighbour."""
+    count as its own neighbour. ``checkpoint=False`` when ``df`` is already
+    checkpointed (see :func:`checkpointed`)."""
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     cond = where if where is not None else F.lit(True)
@@ -70,7 +81,7 @@ def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: C
     o = F.when(cond, F.struct(*_cols(order)))
     order_cols = [c.desc() if desc else c.asc() for c in _cols(order)]
     bucket_col = F.col(_BUCKET).desc() if desc else F.col(_BUCKET).asc()
-    df = _with_bucket(df, bucket, keys)
+    df = _with_bucket(df, bucket, keys, checkpoint)
 
     end = Window.currentRow if include_current else -1
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
@@ -86,11 +97,11 @@ def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: C
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str,
-                  where: Column | None = None) -> DataFrame:
+                  where: Column | None = None, checkpoint: bool = True) -> DataFrame:
     """Add ``name``: how many rows of the same key up to and including the
     current one (in ``order``) satisfy ``where``."""
     cond = where if where is not None else F.lit(True)
-    df = _with_bucket(df, bucket, keys)
+    df = _with_bucket(df, bucket, keys, checkpoint)
     w_in = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = df.withColumn("_inner", F.count(F.when(cond, F.lit(1))).over(w_in))

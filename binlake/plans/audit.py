@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from binlake.functions import images as im
 from binlake.operators import changelog as cl
-from binlake.operators.ordered import log_bucket, neighbor
+from binlake.operators.ordered import checkpointed, log_bucket, neighbor
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.session import checkpoint_root, new_work_dir
 from binlake.sources.tables import read_feed, read_table
@@ -129,12 +129,13 @@ def changelog_gap_check(spark: SparkSession, folder: str) -> DataFrame:
     carries only its log position; its image is then fetched with an equi-join
     on the full change key, which is unique, so no hot key is involved.
     """
-    ch = _changes(spark, folder)
+    base = checkpointed(_changes(spark, folder).select(*ROW_KEY, "file", "pos", "row", "op", "before", "after"))
     pos = F.struct(F.col("file").alias("p_file"), F.col("pos").alias("p_pos"), F.col("row").alias("p_row"))
-    ch = neighbor(ch, ROW_KEY, cl.LOG_ORDER, log_bucket(), pos, "prev", where=F.col("op").isin(*cl.WRITE_OPS))
+    ch = neighbor(base.drop("after"), ROW_KEY, cl.LOG_ORDER, log_bucket(), pos, "prev",
+                  where=F.col("op").isin(*cl.WRITE_OPS), checkpoint=False)
     checked = ch.where(F.col("op").isin("u", "d") & F.col("prev").isNotNull()).select(
         *ROW_KEY, "file", "pos", "row", "before", "prev.p_file", "prev.p_pos", "prev.p_row")
-    writers = _changes(spark, folder, ops=cl.WRITE_OPS).select(
+    writers = base.where(F.col("op").isin(*cl.WRITE_OPS)).select(
         *ROW_KEY, F.col("file").alias("p_file"), F.col("pos").alias("p_pos"), F.col("row").alias("p_row"),
         F.col("after").alias("prev_after"))
     joined = checked.join(writers, [*ROW_KEY, "p_file", "p_pos", "p_row"])

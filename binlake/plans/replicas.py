@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from binlake.functions import images as im
 from binlake.functions.decode import decode_image
 from binlake.operators import changelog as cl
-from binlake.operators.ordered import log_bucket, neighbor, running_count
+from binlake.operators.ordered import checkpointed, log_bucket, neighbor, running_count
 from binlake.plans import catalog as cat
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.plans.audit import finding_array, with_declared
@@ -144,10 +144,11 @@ def scd2_history(spark: SparkSession, folder: str, db: str = "shop", table: str
         after_id.alias("id"), "file", "pos", "row", "source_ts_ms", F.lit(True).alias("is_open"))
     closes = ch.where((F.col("op") == "d") | ((F.col("op") == "u") & (before_id != after_id))).select(
         before_id.alias("id"), "file", "pos", "row", "source_ts_ms", F.lit(False).alias("is_open"))
-    events = opens.unionByName(closes).where(F.col("id").isNotNull())
+    events = checkpointed(opens.unionByName(closes).where(F.col("id").isNotNull()))
     nxt = F.struct(F.col("source_ts_ms").alias("ts"), F.col("is_open").alias("is_open"))
-    events = neighbor(events, ["id"], cl.LOG_ORDER, log_bucket(), nxt, "next", direction="next")
-    events = running_count(events, ["id"], cl.LOG_ORDER, log_bucket(), "version", where=F.col("is_open"))
+    events = neighbor(events, ["id"], cl.LOG_ORDER, log_bucket(), nxt, "next", direction="next", checkpoint=False)
+    events = running_count(events, ["id"], cl.LOG_ORDER, log_bucket(), "version", where=F.col("is_open"),
+                           checkpoint=False)
     return events.where("is_open").select(
         "id", F.col("version").cast("int").alias("version"),
         F.timestamp_millis("source_ts_ms").alias("valid_from"),
