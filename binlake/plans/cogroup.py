@@ -132,6 +132,25 @@ def cogroup_apply(spark: SparkSession, folder: str, fn: Callable[[pd.DataFrame,
     return first.cogroup(second).applyInPandas(fn, schema)
 
 
+def cogroup_columns(sessions: DataFrame, fn: Callable[[F.Column, F.Column, F.Column], F.Column]) -> DataFrame:
+    """Built-in-expression form of the co-group function.
+
+    ``fn(key, first_values, second_values)`` returns an array of structs built
+    from Spark expressions; each element becomes one output row. The work stays
+    inside the JVM (no Python), one session row at a time.
+    """
+    rows = fn(F.col("key"), F.col("first_values"), F.col("second_values"))
+    return sessions.select("key", "session_start", F.explode(rows).alias("_r")).select("key", "session_start", "_r.*")
+
+
+def value_pairs_in_order(key: F.Column, first: F.Column, second: F.Column) -> F.Column:
+    """Example expression: each side's values with their position in the session's side."""
+    def side(name, values):
+        return F.transform(values, lambda v, i: F.struct(F.lit(name).alias("stream"), (i + 1).alias("position"),
+                                                         v.alias("value")))
+    return F.concat(side("first", first), side("second", second))
+
+
 # -------------------------------------------------------------- streaming job
 
 def start_cogroup_job(spark: SparkSession, lines: DataFrame, output: str, quarantine: str, checkpoint: str,

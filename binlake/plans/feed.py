@@ -207,8 +207,19 @@ def raw_envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- arrival stamping
 
-def stamp_arrival(changes: DataFrame, window: str = "10 seconds") -> DataFrame:
-    """Arrival time, its tumbling processing-time window and the capture lag."""
+def stamp_arrival(changes: DataFrame, window: str = "10 seconds", arrival: str = "landed") -> DataFrame:
+    """Arrival time, its tumbling processing-time window and the capture lag.
+
+    ``arrival`` picks what stands for processing time: ``landed`` (the row's
+    ``arrival_ts``, replayable), ``capture`` (the connector's ``ts_ms``) or
+    ``now`` (``current_timestamp()``, as a live job would see it).
+    """
+    if arrival == "capture":
+        changes = changes.withColumn("arrival_ts", F.timestamp_millis("ts_ms"))
+    elif arrival == "now":
+        changes = changes.withColumn("arrival_ts", F.current_timestamp())
+    elif arrival != "landed":
+        raise ValueError("arrival must be 'landed', 'capture' or 'now'")
     source_ts = F.timestamp_millis("source_ts_ms")
     return changes.select(
         "*", F.window("arrival_ts", window).start.alias("window_start"), source_ts.alias("source_ts"),

@@ -101,3 +101,13 @@ def test_json_envelope_lines_round_trip(spark):
             else:
                 from decimal import Decimal
                 assert js.loads(have, parse_float=Decimal) == js.loads(want, parse_float=Decimal)
+
+
+def test_stamp_arrival_sources(spark):
+    from binlake.plans.feed import stamp_arrival
+    rows = [env(1, "c", after='{"id":1}', pos=200, arrival=13)]
+    ch = cl.distinct_changes(feed(spark, rows))
+    landed = stamp_arrival(ch).first()
+    assert landed.window_start == T0 + dt.timedelta(seconds=10)
+    capture = stamp_arrival(ch, arrival="capture").first()
+    assert capture.arrival_ts == dt.datetime(2024, 3, 4, 0, 0, 0, 1000) and capture.lag_ms == 1

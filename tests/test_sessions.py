@@ -43,3 +43,12 @@ def test_running_output_and_rendering(spark):
     assert got[2] == "data stream first:\n1111=>xiao\ndata stream second:\n1111=>iopi"
     assert got[3] == "data stream first:\n2222=>rere\ndata stream second:\n"
     assert got[4] == "data stream first:\n2222=>rere\ndata stream second:\n2222=>teee"
+
+
+def test_cogroup_columns_runs_a_column_function_per_session(spark):
+    from binlake.plans.cogroup import cogroup_columns, value_pairs_in_order
+    df = lines(spark, [("first", 0, "k,a"), ("second", 5, "k,b"), ("first", 9, "k,c"), ("first", 100, "k,d")])
+    parsed, _ = se.parse_lines(df)
+    out = cogroup_columns(se.sessions(se.assign_sessions(parsed)), value_pairs_in_order)
+    got = sorted((r.session_start.second, r.stream, r.position, r.value) for r in out.collect())
+    assert got == [(0, "first", 1, "a"), (0, "first", 2, "c"), (0, "second", 1, "b"), (40, "first", 1, "d")]
