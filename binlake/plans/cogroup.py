@@ -175,10 +175,25 @@ def start_cogroup_job(spark: SparkSession, lines: DataFrame, output: str, quaran
     return q1, q2
 
 
+def tag_streams(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Union two raw line streams ``(arrival_ts, line)`` tagged ``first`` and ``second``.
+
+    With two sources, Spark's event-time watermark is the minimum of both, so
+    a stream that lags behind does not see its lines dropped as late.
+    """
+    def tagged(df, name):
+        return df.select(F.lit(name).alias("stream"), "arrival_ts", "line")
+    return tagged(first, se.FIRST).unionByName(tagged(second, se.SECOND))
+
+
 def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_SECONDS) -> DataFrame:
-    """Whole co-group job over the folder's landed lines, read as streams."""
+    """Whole co-group job over the folder's landed lines, the two streams read as two file streams."""
     work = new_work_dir(spark, "cogroup")
-    lines = stream_table(spark, folder, "kv_lines", glob="kv_lines*.parquet")
+
+    def one(name):
+        return stream_table(spark, folder, "kv_lines", glob="kv_lines*.parquet").where(F.col("stream") == name)
+
+    lines = tag_streams(one(se.FIRST), one(se.SECOND))
     for q in start_cogroup_job(spark, lines, f"{work}/out", f"{work}/quarantine", f"{work}/ckpt", gap_seconds):
         run_available(q)
     return spark.read.parquet(f"{work}/out")
