@@ -1,7 +1,6 @@
 """JSON and binary encodings parsed back and compared with the rows they encode."""
 
 import base64
-import datetime as dt
 import json
 from decimal import Decimal
 
