@@ -3,13 +3,23 @@ and pushdown to the Parquet scan."""
 
 import pytest
 
-from binlake.plans import audit, feed, monitoring, replicas, wide_table
+from binlake.plans import audit, cogroup, encodings, feed, monitoring, replicas, wide_table
 from conftest import folder
 
-JVM_ONLY = [feed.envelope_to_changelog, feed.stamp_arrival_time, monitoring.top_changed_keys,
-            monitoring.change_volume_by_minute, audit.key_lifecycle, audit.update_column_diff,
-            audit.validate_envelopes, replicas.latest_by_key, replicas.scd2_history, replicas.table_size_timeline,
-            wide_table.tumbling_window_join, wide_table.merge_records]
+JVM_ONLY = [feed.envelope_to_changelog, feed.stamp_arrival_time, feed.filter_tables, feed.schema_change_feed,
+            monitoring.top_changed_keys, monitoring.change_volume_by_minute, monitoring.heavy_hitter_keys,
+            monitoring.change_rate_outliers, monitoring.group_by_transaction, monitoring.late_arrivals,
+            monitoring.forecast_change_volume, audit.key_lifecycle, audit.update_column_diff,
+            audit.out_of_order_keys, audit.changelog_gap_check, audit.image_field_profile,
+            audit.snapshot_handoff_check, audit.validate_envelopes, replicas.latest_by_key, replicas.replica_as_of,
+            replicas.scd2_history, replicas.table_size_timeline, replicas.orphan_details,
+            wide_table.tumbling_window_join, wide_table.merge_records, wide_table.project_to_target,
+            wide_table.split_parent_detail, cogroup.session_cogroup, cogroup.running_cogroup, cogroup.render_cogroup,
+            cogroup.session_summary, encodings.encode_decimals, encodings.rows_to_json, encodings.maps_to_json,
+            encodings.normalize_times, encodings.conform_types]
+
+#: A window (or sort) without partitioning pulls every row into one task through a single-partition exchange.
+SINGLE_TASK = "SinglePartition"
 
 
 def plan(df) -> str:
@@ -21,7 +31,7 @@ def test_plan_stays_in_the_jvm(spark, job):
     p = plan(job(spark, folder("sf0.001")))
     assert "EvalPython" not in p and "PythonUDF" not in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
-    assert "Window [" not in p or "Window [], " not in p
+    assert SINGLE_TASK not in p
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
