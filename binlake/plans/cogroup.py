@@ -186,12 +186,19 @@ def tag_streams(first: DataFrame, second: DataFrame) -> DataFrame:
     return tagged(first, se.FIRST).unionByName(tagged(second, se.SECOND))
 
 
-def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_SECONDS) -> DataFrame:
-    """Whole co-group job over the folder's landed lines, the two streams read as two file streams."""
+def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_SECONDS,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole co-group job over the folder's landed lines, the two streams read as two file streams.
+
+    ``max_files_per_trigger`` bounds each micro-batch, and with it how many
+    lines of one key the keyed state function holds at once.
+    """
     work = new_work_dir(spark, "cogroup")
 
     def one(name):
-        return stream_table(spark, folder, "kv_lines", glob="kv_lines*.parquet").where(F.col("stream") == name)
+        return (stream_table(spark, folder, "kv_lines", glob="kv_lines*.parquet",
+                             max_files_per_trigger=max_files_per_trigger)
+                .where(F.col("stream") == name))
 
     lines = tag_streams(one(se.FIRST), one(se.SECOND))
     for q in start_cogroup_job(spark, lines, f"{work}/out", f"{work}/quarantine", f"{work}/ckpt", gap_seconds):
