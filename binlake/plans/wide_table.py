@@ -304,17 +304,21 @@ def start_wide_table_stream(spark: SparkSession, clean_root: str, root: str, che
                             available_now: bool = True):
     """Stage 2: the stream-stream window join over the clean change stream.
 
-    Both sides come from one watermarked stream; deletes are skipped and
-    updates take part with their after image only. The join on
+    Each side reads the clean change stream filtered to its table before
+    de-duplication; deletes are skipped and updates take part with their after
+    image only. The join on
     ``(window, join_key)`` lets Spark drop a window's state once the watermark
     passes its end. The target's existence is checked before starting.
     """
     keyed.table_schema(spark, root, target)
-    clean = read_clean_stream(spark, clean_root, watermark)
-    writes = (clean.where(F.col("op").isin(*cl.WRITE_OPS))
-              .select("*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json")))
-    pairs = jn.window_join(jn.with_window(jn.parent_records(writes, *PARENT), window),
-                           jn.with_window(jn.detail_records(writes, *DETAIL), window))
+
+    def side(db_table):
+        keep = (F.col("db") == db_table[0]) & (F.col("table") == db_table[1]) & F.col("op").isin(*cl.WRITE_OPS)
+        clean = read_clean_stream(spark, clean_root, watermark, where=keep)
+        return clean.select("*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json"))
+
+    pairs = jn.window_join(jn.with_window(jn.parent_records(side(PARENT), *PARENT), window),
+                           jn.with_window(jn.detail_records(side(DETAIL), *DETAIL), window))
     writer = (pairs.writeStream.foreachBatch(lambda df, bid: write_pairs(df, bid, root, target))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
