@@ -46,8 +46,10 @@ def values_equal(x: Column, y: Column) -> Column:
 def differing_fields(left: Column, right: Column) -> Column:
     """Sorted names of top-level fields whose values differ or exist on one side only.
 
-    ``left`` and ``right`` are ``map<string, variant>`` columns.
+    ``left`` and ``right`` are ``map<string, variant>`` columns; a missing image counts as one without fields.
     """
+    none = F.from_json(F.lit("{}"), "map<string,variant>")
+    left, right = F.coalesce(left, none), F.coalesce(right, none)
     lk, rk = F.map_keys(left), F.map_keys(right)
 
     def differs(k: Column) -> Column:

@@ -14,8 +14,7 @@ MS_PER_DAY = 86_400_000
 
 def _trunc_div(col: Column, n: int) -> Column:
     """Integer division truncating toward zero (``div`` semantics)."""
-    q = F.floor(F.abs(col) / F.lit(n)).cast("bigint")
-    return F.when(col < 0, -q).otherwise(q)
+    return F.call_function("div", col.cast("bigint"), F.lit(n).cast("bigint"))
 
 
 def _fraction(ms: Column) -> Column:
@@ -40,6 +39,16 @@ def timestamp_text_from_us(epoch_us: Column) -> Column:
     return timestamp_text_from_ms(_trunc_div(epoch_us, 1000))
 
 
+def timestamp_text_from_ns(epoch_ns: Column) -> Column:
+    """Epoch nanoseconds -> ISO-8601 UTC text, truncated toward zero to ms."""
+    return timestamp_text_from_ms(_trunc_div(epoch_ns, 1_000_000))
+
+
+def time_text_from_ns(nanos: Column) -> Column:
+    """Nanoseconds since midnight -> ``HH:mm:ss[.fff]Z``, wrapping at 24 hours."""
+    return time_text(_trunc_div(nanos, 1000))
+
+
 def timestamp_text(ts: Column) -> Column:
     """A timestamp -> ISO-8601 UTC text with trimmed millisecond fraction."""
     return timestamp_text_from_ms(_floor_ms(ts))
@@ -56,7 +65,7 @@ def time_text(micros: Column) -> Column:
 
 def _floor_ms(ts: Column) -> Column:
     us = F.unix_micros(ts)
-    return ((us - F.pmod(us, F.lit(1000))) / F.lit(1000)).cast("bigint")
+    return _trunc_div(us - F.pmod(us, F.lit(1000)), 1000)
 
 
 def epoch_days(ts: Column) -> Column:

@@ -162,4 +162,4 @@ def epoch_ms_to_ts(col: Column) -> Column:
 def ms_between(later: Column, earlier: Column) -> Column:
     """Whole milliseconds from ``earlier`` to ``later`` (timestamps), rounded down."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)
-    return F.floor(micros / F.lit(1000)).cast("bigint")
+    return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000).cast("bigint"))

@@ -8,6 +8,10 @@ absent one does not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +68,11 @@ def merge_images(parent_image: Column, detail_image: Column) -> Column:
 
 def merged_json(parent_image: Column, detail_image: Column) -> Column:
     return F.to_json(merge_images(parent_image, detail_image))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal columns, nulls equal to each other; the keys appear once, from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    joined = left.join(renamed, on, how)
+    return joined if how in ("left_anti", "left_semi") else joined.drop(*[f"_right_{k}" for k in keys])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binlake.operators.joins import join_null_safe
 from binlake.functions import images as im
 from binlake.operators import changelog as cl
 from binlake.operators.ordered import checkpointed, log_bucket, neighbor
@@ -97,7 +98,7 @@ def image_field_profile(spark: SparkSession, folder: str) -> DataFrame:
                           .alias("field", "value"))
               .groupBy("db", "table", "side", "field")
               .agg(F.count(F.lit(1)).alias("present"), F.count(F.when(F.col("value").isNull(), 1)).alias("nulls")))
-    return fields.join(counts, ["db", "table", "side"]).select(
+    return join_null_safe(fields, counts, ["db", "table", "side"]).select(
         "db", "table", "side", "field", "images", "present", "nulls")
 
 
@@ -108,8 +109,9 @@ i AS (SELECT db, "table", 'before' AS side, before AS image FROM ch WHERE before
 n AS (SELECT db, "table", side, count(*) AS images FROM i GROUP BY ALL),
 f AS (SELECT db, "table", side, k AS field, json_type(image, '$."' || k || '"') = 'NULL' AS is_null
       FROM (SELECT *, unnest(json_keys(image)) AS k FROM i))
-SELECT db, "table", side, field, images, count(*) AS present, count(*) FILTER (WHERE is_null) AS nulls
-FROM f JOIN n USING (db, "table", side) GROUP BY db, "table", side, field, images
+SELECT f.db, f."table", f.side, field, images, count(*) AS present, count(*) FILTER (WHERE is_null) AS nulls
+FROM f JOIN n ON f.db IS NOT DISTINCT FROM n.db AND f."table" IS NOT DISTINCT FROM n."table" AND f.side = n.side
+GROUP BY f.db, f."table", f.side, field, images
 """
 
 
@@ -138,7 +140,7 @@ def changelog_gap_check(spark: SparkSession, folder: str) -> DataFrame:
     writers = base.where(F.col("op").isin(*cl.WRITE_OPS)).select(
         *ROW_KEY, F.col("file").alias("p_file"), F.col("pos").alias("p_pos"), F.col("row").alias("p_row"),
         F.col("after").alias("prev_after"))
-    joined = checked.join(writers, [*ROW_KEY, "p_file", "p_pos", "p_row"])
+    joined = join_null_safe(checked, writers, [*ROW_KEY, "p_file", "p_pos", "p_row"])
     diff = im.differing_fields(im.image_map("before"), im.image_map("prev_after"))
     return (joined.select(*ROW_KEY, "file", "pos", "row", diff.alias("differing_fields"))
             .where(F.size("differing_fields") > 0))
@@ -298,7 +300,7 @@ def key_moves(changes: DataFrame) -> DataFrame:
                    & (F.col("from_id") != F.col("to_id"))))
 
 
-def follow_moves(spark: SparkSession, moves: DataFrame, max_hops: int | None = None) -> DataFrame:
+def follow_moves(spark: SparkSession, moves: DataFrame) -> DataFrame:
     """Follow each starting id through its chain of later moves.
 
     Pointer chasing as repeated joins: each round advances every unfinished
@@ -311,28 +313,25 @@ def follow_moves(spark: SparkSession, moves: DataFrame, max_hops: int | None = N
     mv = moves.select("db", "table", "from_id", "to_id", "to_text", seq.alias("seq")).checkpoint()
     first = (moves.groupBy("db", "table", "from_id")
              .agg(F.min_by(F.struct("to_id", "to_text", seq.alias("seq"), "from_text"), seq).alias("m"))
-             .select("db", "table", F.col("m.from_text").alias("original_id"), F.col("m.to_id").alias("cur"),
+             .select("db", "table", F.col("from_id").alias("origin"), F.col("m.from_text").alias("original_id"), F.col("m.to_id").alias("cur"),
                      F.col("m.to_text").alias("cur_text"), F.col("m.seq").alias("cur_seq"),
                      F.lit(1).alias("hops")))
     state = first.checkpoint()
     active = state
     done_parts = []
-    rounds = 0
     while True:
         nxt = (active.alias("s").join(mv.alias("m"), (F.col("s.db") == F.col("m.db")) & (F.col("s.table") == F.col("m.table"))
                                      & (F.col("s.cur") == F.col("m.from_id")) & (F.col("m.seq") > F.col("s.cur_seq")))
-               .groupBy("s.db", "s.table", "s.original_id")
+               .groupBy("s.db", "s.table", "s.origin")
                .agg(F.min_by(F.struct("m.to_id", "m.to_text", "m.seq"), F.col("m.seq")).alias("n"))
-               .select(F.col("db"), F.col("table"), "original_id", F.col("n.to_id").alias("cur"),
+               .select(F.col("db"), F.col("table"), "origin", F.col("n.to_id").alias("cur"),
                        F.col("n.to_text").alias("cur_text"), F.col("n.seq").alias("cur_seq")))
         advanced = (active.drop("cur", "cur_text", "cur_seq")
-                    .join(nxt, ["db", "table", "original_id"])
+                    .join(nxt, ["db", "table", "origin"])
                     .withColumn("hops", F.col("hops") + 1)).checkpoint()
-        finished = active.join(nxt, ["db", "table", "original_id"], "left_anti")
+        finished = active.join(nxt, ["db", "table", "origin"], "left_anti")
         done_parts.append(finished)
-        rounds += 1
-        if advanced.isEmpty() or (max_hops is not None and rounds >= max_hops):
-            done_parts.append(advanced)
+        if advanced.isEmpty():
             break
         active = advanced
     out = done_parts[0]

@@ -5,6 +5,8 @@ an existing target, the streaming job and a batch rebuild from current state.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from binlake.session import new_work_dir
 from binlake.sinks import keyed
 from binlake.sources.tables import read_feed
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
-from binlake.streaming.clean_feed import read_clean_stream, run_available, start_clean_stream
+from binlake.streaming.clean_feed import clean_schema, read_clean_stream, run_available, start_clean_stream
 
 TARGET = "dwd_contract_bill_mapping_data"
 
@@ -178,12 +180,14 @@ def create_wide_target(spark: SparkSession, root: str, target: str = TARGET,
 
 
 def upsert_existing_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Projected detail rows upserted by id into an existing, initially empty target."""
-    root = root or new_work_dir(spark, "dwd")
-    create_wide_target(spark, root, TARGET)
-    rows = project_to_target(spark, folder)
-    upsert_existing(rows, root, TARGET)
-    upsert_existing(rows, root, TARGET)  # replaying the same rows leaves the target unchanged
+    """Projected detail rows upserted by id into an existing target.
+
+    Under a given ``root`` the target must exist; without one the job works on a new, empty target of its own.
+    """
+    if root is None:
+        root = new_work_dir(spark, "dwd")
+        create_wide_target(spark, root, TARGET)
+    upsert_existing(project_to_target(spark, folder), root, TARGET)
     return keyed.current(spark, root, TARGET).select("id", "data_id", "cust", "status", "amount")
 
 
@@ -211,9 +215,12 @@ def derived_table_job(spark: SparkSession, folder: str, logic: Callable[[DataFra
                       target: str = "dwd_contract_status", schema: T.StructType = CONTRACT_STATUS_SCHEMA,
                       root: str | None = None) -> DataFrame:
     """Run user logic (``DataFrame -> DataFrame``) over the shared changelog and
-    upsert its rows by id into a derived target; returns the target's rows."""
-    root = root or new_work_dir(spark, "derived")
-    keyed.create_table(spark, root, target, schema)
+    upsert its rows by id into a derived target; returns the target's rows.
+
+    Under a given ``root`` the target must exist; without one the job works on a new target of its own."""
+    if root is None:
+        root = new_work_dir(spark, "derived")
+        keyed.create_table(spark, root, target, schema)
     rows = _records(spark, folder).transform(logic)
     upsert_existing(rows, root, target)
     return keyed.current(spark, root, target)
@@ -234,14 +241,18 @@ def current_wide_rows(parents: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def rebuild_wide_table_from_replicas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Batch rebuild of the wide table from current parent and detail states, in one overwrite."""
+    """Batch rebuild of the wide table from current parent and detail states.
+
+    Every rebuild is a new version in a folder of its own, complete once it has its ``_SUCCESS`` marker. Earlier versions
+    and the target that the streaming job keeps are left as they are.
+    """
     root = root or new_work_dir(spark, "dwd_rebuild")
     rec = _records(spark, folder)
     key = im.integer_field(F.col("json"), "id")
     parents = latest_records(rec.where(F.col("table") == PARENT[1]), key)
     details = latest_records(rec.where(F.col("table") == DETAIL[1]), key)
-    path = f"{root}/{TARGET}"
-    current_wide_rows(parents, details).write.mode("overwrite").parquet(path)
+    path = f"{root}/{TARGET}_rebuilt/version={uuid.uuid4().hex}"
+    current_wide_rows(parents, details).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -300,26 +311,30 @@ def write_pairs(pairs: DataFrame, batch_id: int, root: str, target: str = TARGET
 
 
 def start_wide_table_stream(spark: SparkSession, clean_root: str, root: str, checkpoint: str,
-                            target: str = TARGET, window: str = jn.WINDOW, watermark: str = "10 minutes",
-                            available_now: bool = True):
-    """Stage 2: the stream-stream window join over the clean change stream.
-
-    Each side reads the clean change stream filtered to its table before
-    de-duplication; deletes are skipped and updates take part with their after
-    image only. The join on
-    ``(window, join_key)`` lets Spark drop a window's state once the watermark
-    passes its end. The target's existence is checked before starting.
+                            target: str = TARGET, window: str = jn.WINDOW, available_now: bool = True):
+    """Stage 2: the window join, redone for every arrival hour that received changes.
+
+    Changes may land long after they arrived, so no window is ever closed. Each micro-batch joins what the clean table
+    holds of the hours it touches and upserts the pairs; pairs found before are upserted again with the same values.
+    Deletes are skipped and updates take part with their after image only. The target must exist.
     """
     keyed.table_schema(spark, root, target)
-
-    def side(db_table):
-        keep = (F.col("db") == db_table[0]) & (F.col("table") == db_table[1]) & F.col("op").isin(*cl.WRITE_OPS)
-        clean = read_clean_stream(spark, clean_root, watermark, where=keep)
-        return clean.select("*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json"))
-
-    pairs = jn.window_join(jn.with_window(jn.parent_records(side(PARENT), *PARENT), window),
-                           jn.with_window(jn.detail_records(side(DETAIL), *DETAIL), window))
-    writer = (pairs.writeStream.foreachBatch(lambda df, bid: write_pairs(df, bid, root, target))
+    schema = clean_schema(spark)
+    wanted = (F.concat_ws(".", "db", "table").isin(".".join(PARENT), ".".join(DETAIL))) & F.col("op").isin(*cl.WRITE_OPS)
+    hour = F.call_function("div", F.unix_seconds("arrival_ts"), F.lit(3600).cast("bigint"))
+
+    def join_hours(batch: DataFrame, batch_id: int) -> None:
+        hours = [r[0] for r in batch.select(hour).distinct().collect()]  # a row for each hour
+        if not hours:
+            return
+        from_ts, to_ts = (F.timestamp_seconds(F.lit(3600 * h)) for h in (min(hours), max(hours) + 1))
+        near = spark.read.schema(schema).parquet(clean_root).where(
+            wanted & (F.col("arrival_ts") >= from_ts) & (F.col("arrival_ts") < to_ts) & hour.isin(hours))
+        near = near.select("*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json"))
+        write_pairs(jn.window_join(jn.with_window(jn.parent_records(near, *PARENT), window),
+                                   jn.with_window(jn.detail_records(near, *DETAIL), window)), batch_id, root, target)
+
+    writer = (read_clean_stream(spark, clean_root, where=wanted).writeStream.foreachBatch(join_hours)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -368,8 +383,9 @@ FROM pairs WHERE id IS NOT NULL GROUP BY id
 def maintain_wide_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The wide-table job over the folder's landed feed, read as a stream."""
     work = new_work_dir(spark, "wide")
-    root = root or f"{work}/warehouse"
-    create_wide_target(spark, root, TARGET)
+    if root is None:
+        root = f"{work}/warehouse"
+        create_wide_target(spark, root, TARGET)
     return run_wide_table(spark, folder, root, work, glob="cdc_feed*.parquet")
 
 

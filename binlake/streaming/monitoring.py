@@ -4,9 +4,8 @@ The counts run in update mode: each micro-batch emits the groups it changed,
 and ``foreachBatch`` upserts them by group into a keyed table (the batch id is
 the sequence, so the newest count wins and a replayed batch rewrites the same
 values). The table therefore always holds the final counts of everything
-seen so far, without waiting for a window to close. The input's watermark on
-source time bounds the aggregation state; changes arriving later than the
-watermark delay behind the newest source time would be left out.
+seen so far, without waiting for a window to close. The state holds one entry
+for each group, so a change counts however late it lands.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from binlake.sinks import keyed
 def change_volume_counts(clean: DataFrame) -> DataFrame:
     """Changes per table, op and source-time minute, as a streaming aggregation.
 
-    ``clean`` is the clean change stream watermarked on source time
+    ``clean`` is the clean change stream with its source time
     (``read_clean_stream(..., event_time="source_ts")``).
     """
     return (clean

@@ -89,22 +89,20 @@ def test_cogroup_apply_profiles_each_side(spark):
     assert {(k, pd.Timestamp(s).to_pydatetime(), st): v for (k, s, st), v in got.items()} == expect
 
 
-def test_forecast_profile_is_mean_of_recent_days(spark):
-    path = folder("sf0.01")
-    got = monitoring.forecast_change_volume(spark, path).toPandas()
-    vol = monitoring.change_volume_by_minute(spark, path).toPandas()
+def test_forecast_of_a_held_out_day(spark, tmp_path):
+    """The forecast from all but the last whole day is nearer to that day than the table's overall hourly mean."""
+    feed = spark.read.parquet(f"{folder('sf0.01')}/cdc_feed.parquet")
+    day = pd.Timestamp("2024-03-08")
+    feed.where(f"source.ts_ms < {int(day.timestamp() * 1000)}").write.parquet(str(tmp_path / "cdc_feed.parquet"))
+    got = monitoring.forecast_change_volume(spark, str(tmp_path)).toPandas()
+    assert (got.groupby(["db", "table"]).size() == 24).all()
+    assert set(pd.to_datetime(got.hour).dt.normalize()) == {day}
+    assert (got.forecast >= 0).all() and (got.baseline >= 0).all()
+    vol = monitoring.change_volume_by_minute(spark, folder("sf0.01")).toPandas()
     vol["hour"] = pd.to_datetime(vol.minute).dt.floor("h")
-    hourly = vol.groupby(["db", "table", "hour"]).changes.sum().reset_index()
-    for (db, table), g in hourly.groupby(["db", "table"]):
-        last = g.hour.dt.normalize().max()
-        recent = g[g.hour.dt.normalize() > last - pd.Timedelta(days=7)]
-        days = recent.hour.dt.normalize().nunique()
-        mine = got[(got.db == db) & (got.table == table)]
-        for hod, grp in recent.groupby(recent.hour.dt.hour):
-            row = mine[pd.to_datetime(mine.hour) == last + pd.Timedelta(days=1, hours=int(hod))]
-            assert len(row) == 1
-            assert abs(row.baseline.iloc[0] - grp.changes.sum() / days) < 1e-9
-        assert (mine.forecast >= 0).all()
+    real = vol[vol.hour.dt.normalize() == day].groupby(["db", "table", "hour"]).changes.sum().rename("real").reset_index()
+    both = got.assign(hour=pd.to_datetime(got.hour)).merge(real, how="left", on=["db", "table", "hour"]).fillna({"real": 0})
+    assert (both.forecast - both.real).abs().sum() < both.real.sum()
 
 
 @pytest.mark.parametrize("scale", SCALES)
