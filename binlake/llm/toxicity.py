@@ -134,21 +134,22 @@ class Grammar:
         return score
 
 
-def insult_stems(sample: list[tuple[int, set[str]]]) -> frozenset[str]:
-    """Beginnings of words that occur in toxic documents and hardly elsewhere.
+def insult_stems(sample: list[tuple[int, str]]) -> frozenset[str]:
+    """Beginnings of words that occur in toxic documents and hardly elsewhere. ``sample``: label and distinct words.
 
     Copies of one toxic document would make all its words look like insults, so documents count once for each
     alphabetically last word: near copies mostly share it, and different documents mostly don't.
     """
-    ends = lambda words: {w[:n] for w in words for n in STEM_CHARS if len(w) >= n}
+    stems = lambda words: {w[:n] for w in words.split() for n in STEM_CHARS if len(w) >= n}
+    toxic = [words for label, words in sample if label and words]
+    common = {s for s, n in Counter(s for words in toxic for s in stems(words)).items() if n >= STEM_DOCUMENTS}
     witnesses = defaultdict(set)
-    for toxic, words in sample:
-        if toxic and words:
-            last = max(words, key=lambda w: w[::-1])
-            for stem in ends(words):
-                witnesses[stem].add(last)
+    for words in toxic:
+        last = max(words.split(), key=lambda w: w[::-1])
+        for stem in stems(words) & common:
+            witnesses[stem].add(last)
     likely = {s: len(docs) for s, docs in witnesses.items() if len(docs) >= STEM_DOCUMENTS}
-    elsewhere = Counter(stem for toxic, words in sample if not toxic for stem in ends(words) & likely.keys())
+    elsewhere = Counter(s for label, words in sample if not label for s in stems(words) & likely.keys())
     return frozenset(s for s, n in likely.items() if elsewhere[s] <= STEM_EXCEPTIONS * n)
 
 
@@ -160,7 +161,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return " ".join(sorted({w.strip(PUNCTUATION) for w in text.decode().lower().split()} - {""}))
 
     found = map_texts(sample, ["label"], "text", "words string", lambda: lambda texts: ([(distinct(t),)] for t in texts)).toPandas()
-    stems = insult_stems([(label, set(words.split())) for label, words in zip(found["label"], found["words"], strict=True)])
+    stems = insult_stems(list(zip(found["label"], found["words"], strict=True)))
 
     def kinds_of() -> Callable[[Iterable[bytes]], Iterator[list[tuple]]]:
         kinds, machine = kind_table(stems), ClauseMachine(HARM, AIMED, REPORTED, NEGATED)
