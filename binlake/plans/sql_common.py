@@ -10,9 +10,9 @@ DISTINCT_CHANGES_SQL = """
 SELECT source.file AS file, source.pos AS pos, source."row" AS "row",
        source.db AS db, source."table" AS "table", msg_key,
        min(feed_offset) AS feed_offset, min(arrival_ts)::TIMESTAMP AS arrival_ts,
-       arg_min(op, feed_offset) AS op, arg_min(before, feed_offset) AS before,
-       arg_min(after, feed_offset) AS after, arg_min(source.ts_ms, feed_offset) AS ts_ms,
-       arg_min(source.gtid, feed_offset) AS gtid
+       arg_min_null(op, feed_offset) AS op, arg_min_null(before, feed_offset) AS before,
+       arg_min_null(after, feed_offset) AS after, arg_min_null(source.ts_ms, feed_offset) AS ts_ms,
+       arg_min_null(source.gtid, feed_offset) AS gtid
 FROM cdc_feed
 WHERE op IN ('r', 'c', 'u', 'd')
 GROUP BY source.file, source.pos, source."row", source.db, source."table", msg_key
