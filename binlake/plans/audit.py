@@ -32,7 +32,7 @@ def _changes(spark: SparkSession, folder: str, ops=cl.ROW_OPS, where=None) -> Da
 def key_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Per row key: first/last change time, change and delete counts, re-inserts
     (creates whose previous change was a delete) and whether it ends deleted."""
-    ch = _changes(spark, folder)
+    ch = _changes(spark, folder).select(*ROW_KEY, *cl.LOG_ORDER, "op", "source_ts_ms")  # no images in the checkpoint
     ch = neighbor(ch, ROW_KEY, cl.LOG_ORDER, log_bucket(), F.col("op"), "prev_op")
     return ch.groupBy(*ROW_KEY).agg(
         F.timestamp_millis(F.min("source_ts_ms")).alias("first_ts"),
@@ -57,7 +57,7 @@ FROM o GROUP BY ALL
 
 def out_of_order_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive changes of one row whose arrival order reverses the log order."""
-    ch = _changes(spark, folder)
+    ch = _changes(spark, folder).select(*ROW_KEY, *cl.LOG_ORDER, "arrival_ts")
     nxt = F.struct("file", "pos", "row", "arrival_ts")
     ch = neighbor(ch, ROW_KEY, cl.LOG_ORDER, log_bucket(), nxt, "next", direction="next")
     rev = ch.where(F.col("next.arrival_ts") < F.col("arrival_ts"))

@@ -94,3 +94,11 @@ def test_moves_tell_numbers_from_text(spark):
     changes = spark.createDataFrame(rows, "db string, table string, file string, pos long, row int, op string, before string, after string")
     got = {(r.final_id, r.hops) for r in audit.follow_moves(spark, audit.key_moves(changes)).collect()}
     assert got == {("10", 1), ("3", 1)}
+
+
+def test_replica_audit_names_every_difference(spark):
+    schema = "id long, a int, b string"
+    source = spark.createDataFrame([(1, 1, "x"), (2, 1, None), (3, None, "é"), (4, 4, "y")], schema)
+    replica = spark.createDataFrame([(1, 1, "x"), (2, 2, ""), (3, None, "é"), (5, 5, "z")], schema)
+    got = sorted((r.id, r.finding, r.differing_fields) for r in replication.table_diff(replica, source).collect())
+    assert got == [(2, "differs", ["a", "b"]), (4, "missing", []), (5, "extra", [])]
