@@ -167,7 +167,7 @@ def declared_kind(column_type):
     return expr
 
 
-def _kind_ok(value, kind):
+def kind_matches(value, kind):
     k = im.kind_of(value)
     return (F.when(kind == "integer", k.rlike(im.INTEGER_KIND))
             .when(kind == "number", k.rlike(im.NUMERIC_KIND))
@@ -208,7 +208,7 @@ def finding_array(image, declared, reasons=("null_key", "missing_field", "unknow
         parts.append(F.transform(
             F.filter(declared, lambda d: F.array_contains(keys, d["name"])
                      & ~F.is_variant_null(F.try_element_at(m, d["name"]))
-                     & ~_kind_ok(F.try_element_at(m, d["name"]), d["kind"])),
+                     & ~kind_matches(F.try_element_at(m, d["name"]), d["kind"])),
             lambda d: finding(d["name"], "bad_value")))
     rest = F.concat(*parts) if parts else F.array().cast("array<struct<column:string,reason:string>>")
     if "null_key" not in reasons:

@@ -74,12 +74,25 @@ def create_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     return True
 
 
+def add_columns(spark: SparkSession, root: str, name: str, fields: list[T.StructField]) -> list[str]:
+    """Add the columns that the table lacks and return their names.
+
+    Only the schema changes: rows already written stay as they are and read as
+    null in the new columns.
+    """
+    known = {f.name for f in table_schema(spark, root, name).fields}
+    new = [f for f in fields if f.name not in known]
+    if new:
+        spark.createDataFrame([], T.StructType(new)).write.mode("append").parquet(f"{_path(root, name)}/_schema")
+    return [f.name for f in new]
+
+
 def table_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
     """The target's declared schema; raises if the target does not exist."""
     if not table_exists(spark, root, name):
         raise FileNotFoundError(f"target table {name!r} does not exist under {root}")
-    schema = spark.read.parquet(f"{_path(root, name)}/_schema").schema
-    return T.StructType([T.StructField(f.name, f.dataType, f.name != "id") for f in schema.fields])
+    schema = spark.read.option("mergeSchema", "true").parquet(f"{_path(root, name)}/_schema").schema
+    return T.StructType([T.StructField(f.name, f.dataType, f.name != "id", f.metadata) for f in schema.fields])
 
 
 def table_properties(spark: SparkSession, root: str, name: str) -> dict:
@@ -110,7 +123,8 @@ def current(spark: SparkSession, root: str, name: str, key: list[str] | None = N
     if not _fs_exists(spark, changes_path):
         empty = spark.createDataFrame([], schema)
         return empty.withColumn(META, F.lit(None).cast(META_TYPE)) if with_meta else empty
-    log = spark.read.option("basePath", changes_path).parquet(changes_path)
+    log = spark.read.option("basePath", changes_path).option("mergeSchema", "true").parquet(changes_path)
+    log = log.withColumns({c: F.lit(None).cast(schema[c].dataType) for c in columns if c not in log.columns})
     payload = F.struct(*[F.col(c) for c in columns], F.col(DELETED), F.col(META))
     state = (log.groupBy(*key).agg(F.max_by(payload, F.col(SEQ)).alias("_w"))
              .where(~F.col(f"_w.{DELETED}")))

@@ -6,7 +6,7 @@ import pytest
 from binlake.session import build_session
 
 DATA = os.environ["TEST_DATA_DIR"]
-TABLES = ("cdc_feed", "kv_lines", "snap_customer", "source_tables", "source_columns")
+TABLES = ("cdc_feed", "pay_feed", "kv_lines", "snap_customer", "source_tables", "source_columns")
 
 
 def folder(name: str) -> str:
