@@ -14,7 +14,7 @@ from binlake.operators import sessions as se
 from binlake.session import new_work_dir, ship_package
 from binlake.sources.tables import read_table, stream_table
 from binlake.streaming.clean_feed import run_available
-from binlake.streaming.cogroup import running_cogroup_stream
+from binlake.streaming.sessions import emitted, start_sessions
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,34 +153,8 @@ def value_pairs_in_order(key: F.Column, first: F.Column, second: F.Column) -> F.
 
 # -------------------------------------------------------------- streaming job
 
-def start_cogroup_job(spark: SparkSession, lines: DataFrame, output: str, quarantine: str, checkpoint: str,
-                      gap_seconds: int = se.GAP_SECONDS, available_now: bool = True):
-    """Start the streaming co-group over a stream of raw lines.
-
-    Two queries share the source: rejected lines go to a quarantine sink, and
-    accepted lines feed the keyed running co-group whose rows are appended to
-    ``output`` (a file sink with exactly-once commits).
-    """
-    ship_package(spark)
-    parsed, rejected = se.parse_lines(lines)
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-
-    q1 = trig(rejected.writeStream.format("parquet").option("path", quarantine)
-              .option("checkpointLocation", f"{checkpoint}/quarantine")).start()
-    out = running_cogroup_stream(parsed, gap_seconds)
-    q2 = trig(out.writeStream.format("parquet").option("path", output)
-              .option("checkpointLocation", f"{checkpoint}/cogroup").outputMode("append")).start()
-    return q1, q2
-
-
 def tag_streams(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Union two raw line streams ``(arrival_ts, line)`` tagged ``first`` and ``second``.
-
-    With two sources, Spark's event-time watermark is the minimum of both, so
-    a stream that lags behind does not see its lines dropped as late.
-    """
+    """Union two raw line streams ``(arrival_ts, line)`` tagged ``first`` and ``second``."""
     def tagged(df, name):
         return df.select(F.lit(name).alias("stream"), "arrival_ts", "line")
     return tagged(first, se.FIRST).unionByName(tagged(second, se.SECOND))
@@ -190,8 +164,7 @@ def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GA
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Whole co-group job over the folder's landed lines, the two streams read as two file streams.
 
-    ``max_files_per_trigger`` bounds each micro-batch, and with it how many
-    lines of one key the keyed state function holds at once.
+    ``max_files_per_trigger`` bounds each micro-batch; it does not change the result.
     """
     work = new_work_dir(spark, "cogroup")
 
@@ -201,9 +174,8 @@ def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GA
                 .where(F.col("stream") == name))
 
     lines = tag_streams(one(se.FIRST), one(se.SECOND))
-    for q in start_cogroup_job(spark, lines, f"{work}/out", f"{work}/quarantine", f"{work}/ckpt", gap_seconds):
-        run_available(q)
-    return spark.read.parquet(f"{work}/out")
+    run_available(start_sessions(lines, f"{work}/sessions", f"{work}/ckpt", gap_seconds))
+    return emitted(spark, f"{work}/sessions")
 
 
 def running_text(spark: SparkSession, folder: str, gap_seconds: int = se.GAP_SECONDS) -> DataFrame:

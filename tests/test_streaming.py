@@ -1,10 +1,12 @@
 """Streaming jobs over landed slices equal their batch definitions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from binlake.plans import cogroup, wide_table
 from binlake.plans.replication import run_replication
 from binlake.sources.tables import read_feed, read_table, stream_table
+from binlake.streaming import sessions
 from binlake.streaming.clean_feed import run_available
 from compare import assert_same
 from conftest import duck, folder
@@ -23,16 +25,28 @@ def land_slices(df, landing):
         part.write.mode("overwrite").parquet(f"{landing}/slice={i}")
 
 
-def test_cogroup_stream_equals_batch(spark, tmp_path):
-    path = folder("sf0.001")
-    landing = str(tmp_path / "landing")
-    land_slices(read_table(spark, path, "kv_lines"), landing)
-    lines = stream_table(spark, f"{landing}/*", "kv_lines", glob="*.parquet", max_files_per_trigger=1)
-    work = str(tmp_path / "work")
-    for q in cogroup.start_cogroup_job(spark, lines, f"{work}/out", f"{work}/q", f"{work}/ckpt"):
-        run_available(q)
-    got = spark.read.parquet(f"{work}/out")
-    assert_same(got, cogroup.running_text(spark, path).toPandas())
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_cogroup_stream_equals_batch(spark, tmp_path, newest_first):
+    path, work = folder("sf0.001"), str(tmp_path / "work")
+    lines = read_table(spark, path, "kv_lines")
+    # Every third second lands in another file, so files split sessions and join them again.
+    part = F.pmod(F.unix_seconds("arrival_ts"), F.lit(3))
+    for k in (2, 1, 0) if newest_first else (0, 1, 2):
+        lines.where(part == k).write.parquet(f"{tmp_path}/landing/slice={k}")
+        stream = stream_table(spark, f"{tmp_path}/landing/*", "kv_lines", glob="*.parquet")
+        run_available(sessions.start_sessions(stream, work, f"{work}/ckpt"))
+    assert_same(sessions.emitted(spark, work), cogroup.running_text(spark, path).toPandas())
+    assert_same(sessions.cogrouped(spark, work), cogroup.session_cogroup(spark, path).toPandas())
+
+
+def test_repeated_micro_batch_changes_nothing(spark, tmp_path):
+    path, work = folder("sf0.001"), str(tmp_path / "work")
+    lines = read_table(spark, path, "kv_lines")
+    half = F.col("arrival_ts") < F.lit(CUTS[1]).cast("timestamp")
+    sessions.apply_lines(lines.where(half), 0, work)
+    for _ in range(2):
+        sessions.apply_lines(lines.where(~half), 1, work)
+    assert_same(sessions.cogrouped(spark, work), cogroup.session_cogroup(spark, path).toPandas())
 
 
 def test_wide_table_stream_over_slices_equals_batch(spark, tmp_path):
@@ -46,7 +60,6 @@ def test_wide_table_stream_over_slices_equals_batch(spark, tmp_path):
 
 
 def test_wide_table_requires_existing_target(spark, tmp_path):
-    import pytest
     with pytest.raises(FileNotFoundError):
         wide_table.run_wide_table(spark, folder("sf0.001"), str(tmp_path / "none"), str(tmp_path / "w"),
                                   glob="cdc_feed*.parquet")
@@ -69,31 +82,6 @@ def test_replication_restart_equals_one_run(spark, tmp_path):
     assert_same(again, expected)
 
 
-def test_session_stream_equals_batch(spark, tmp_path):
-    import datetime as dt
-
-    from binlake.operators.sessions import parse_lines
-    from binlake.streaming.sessions import session_cogroup_stream
-
-    path = folder("sf0.001")
-    landing = str(tmp_path / "landing")
-    lines = read_table(spark, path, "kv_lines")
-    land_slices(lines, landing)
-    # A made-up line a day after the data moves the watermark past every real session.
-    flush = spark.createDataFrame([("first", dt.datetime(2024, 3, 20), "flush-key,flush")],
-                                  "stream string, arrival_ts timestamp, line string")
-    flush.write.parquet(f"{landing}/slice=9")
-    parsed, _ = parse_lines(stream_table(spark, f"{landing}/*", "kv_lines", glob="*.parquet",
-                                         max_files_per_trigger=1))
-    out = str(tmp_path / "out")
-    q = (session_cogroup_stream(parsed).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", str(tmp_path / "ckpt")).outputMode("append")
-         .trigger(availableNow=True).start())
-    run_available(q)
-    got = spark.read.parquet(out)
-    assert_same(got, cogroup.session_cogroup(spark, path).toPandas())
-
-
 def test_streaming_counts_equal_batch(spark, tmp_path):
     from binlake.plans import monitoring
     from binlake.sinks import keyed
