@@ -135,16 +135,6 @@ def to_changelog(changes: DataFrame) -> DataFrame:
             .select("*", "_rec.kind", "_rec.sub", "_rec.json").drop("_rec"))
 
 
-def image_id_text(image: Column) -> Column:
-    """Top-level ``id`` of a row image as text: digits, or the base64 text of binary keys."""
-    return F.get_json_object(image, "$.id")
-
-
-def image_long(image: Column, field: str) -> Column:
-    """A top-level field as bigint when it is a JSON integer, else null."""
-    return F.from_json(image, f"`{field}` bigint").getField(field)
-
-
 def msg_key_id(msg_key: Column) -> Column:
     """The ``id`` of a message key such as ``{"id":123}``, as bigint."""
     return F.from_json(msg_key, "id bigint").getField("id")

@@ -217,8 +217,8 @@ def finding_array(image, declared, reasons=("null_key", "missing_field", "unknow
 
 
 def with_declared(df: DataFrame, columns: DataFrame) -> DataFrame:
-    """Attach each table's declared columns; the catalog is fixed and small, so it is broadcast."""
-    return df.join(F.broadcast(declared_columns(columns)), ["db", "table"])
+    """Attach each table's declared columns; Spark broadcasts the catalog while it is small."""
+    return df.join(declared_columns(columns), ["db", "table"])
 
 
 def image_findings(images: DataFrame, columns: DataFrame) -> DataFrame:

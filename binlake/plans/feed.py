@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from binlake.operators import changelog as cl
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.session import new_work_dir
-from binlake.sources.tables import read_feed, read_table
+from binlake.sinks.keyed import _fs_exists
+from binlake.sources.tables import read_feed, read_table, stream_feed
+from binlake.streaming.clean_feed import run_available
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +75,11 @@ def changelog(spark: SparkSession, folder: str, ops=cl.ROW_OPS, where=None) -> D
 def route_records(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Tag records of registered tables with their target; records of other tables are dropped.
 
-    Routing matches database and table together against the capture list
-    (a small, fixed catalog table, so it is broadcast).
+    Routing matches database and table together against the capture list.
     """
     targets = (tables.where("registered")
                .select(F.col("db"), F.col("table_name").alias("table"), "target").dropDuplicates(["db", "table"]))
-    return records.join(F.broadcast(targets), ["db", "table"])
+    return records.join(targets, ["db", "table"])
 
 
 def route_by_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -90,11 +91,6 @@ def route_by_table(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.parquet(out).select("target", "msg_key", "kind", "file", "pos", "row", "sub")
 
 
-def split_by_target(routed: DataFrame, targets: list[str]) -> dict[str, DataFrame]:
-    """One DataFrame per registered target, for callers that write each separately."""
-    return {t: routed.where(F.col("target") == t) for t in targets}
-
-
 ROUTE_BY_TABLE_SQL = f"""
 WITH ch AS ({DISTINCT_CHANGES_SQL}),
 rec AS (
@@ -200,9 +196,34 @@ def raw_envelopes(feed: DataFrame, database: str = "shop", skipped: tuple[str, .
                      F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"))
 
 
+RAW_ENVELOPE = "feed_offset bigint, db string, table string, op string, envelope string, batch bigint"
+
+
+def append_envelopes(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Write one micro-batch's envelopes, without those that earlier micro-batches have written."""
+    spark = batch.sparkSession
+    rows = raw_envelopes(batch)
+    first, last = batch.agg(F.min("feed_offset"), F.max("feed_offset")).first()
+    if _fs_exists(spark, output) and first is not None:
+        seen = spark.read.schema(RAW_ENVELOPE).parquet(output).where(
+            (F.col("batch") < batch_id) & F.col("feed_offset").between(first, last))
+        rows = rows.join(seen.select("feed_offset"), "feed_offset", "left_anti")
+    rows.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+
+def start_raw_envelopes(spark: SparkSession, landing: str, output: str, checkpoint: str, glob: str | None = None,
+                        max_files_per_trigger: int | None = None):
+    """Stream the landed feed into ``output`` as whole envelopes, each feed offset once."""
+    feed = stream_feed(spark, landing, glob, max_files_per_trigger)
+    return (feed.writeStream.foreachBatch(lambda df, n: append_envelopes(df, n, output))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def raw_envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured database's envelopes passed on whole, deletes skipped."""
-    return raw_envelopes(read_feed(spark, folder))
+    """Captured database's envelopes passed on whole, deletes skipped, as the stream wrote them."""
+    work = new_work_dir(spark, "envelopes")
+    run_available(start_raw_envelopes(spark, folder, f"{work}/out", f"{work}/ckpt", glob="cdc_feed*.parquet"))
+    return spark.read.schema(RAW_ENVELOPE).parquet(f"{work}/out").drop("batch")
 
 
 # -------------------------------------------------------------- arrival stamping
@@ -253,12 +274,12 @@ def archive_records(feed: DataFrame) -> DataFrame:
 def write_archive(records: DataFrame, root: str) -> None:
     """Write records partitioned by db, table and change date.
 
-    Rows are written from the balanced partitions of the de-duplication
-    shuffle instead of being re-shuffled by date: a hot table-day would
-    otherwise land in one writer task. Dynamic partition overwrite replaces exactly the partitions present in this
+    Rows are gathered by table and day before writing, and Spark splits a large
+    table-day over several writers, so the number of files follows the data.
+    Dynamic partition overwrite replaces exactly the partitions present in this
     run, so a rerun over the same input leaves one copy of every record.
     """
-    (records.sortWithinPartitions("db", "table", "change_date")
+    (records.hint("rebalance", "db", "table", "change_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("db", "table", "change_date").parquet(root))
 

@@ -165,8 +165,10 @@ def table_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
     latest state forward, and the per-hour changes in presence are summed and
     accumulated over a per-table grid of hours.
     """
-    ch = _changes(spark, folder)
-    ev = _write_and_delete_events(ch).withColumn("hour", F.date_trunc("hour", F.timestamp_millis("source_ts_ms")))
+    written = F.when(F.col("op") == "d", im.id_text("before")).otherwise(im.id_text("after"))
+    ch = checkpointed(_changes(spark, folder).select(  # read three times: for the states and for the grid of hours
+        "db", "table", "file", "pos", "row", "op", "source_ts_ms", written.alias("id")))
+    ev = ch.where(F.col("id").isNotNull()).withColumn("hour", F.date_trunc("hour", F.timestamp_millis("source_ts_ms")))
     key = ["db", "table", "id"]
     per_hour = ev.groupBy(*key, "hour").agg(
         F.max_by(F.struct(cl.seq_struct().alias("seq"), (F.col("op") != "d").alias("present")),
@@ -219,9 +221,9 @@ def decode_rows(spark: SparkSession, folder: str, db: str = "shop", table: str =
     rec = table_changelog(spark, folder, db, table)
     cols = read_table(spark, folder, "source_columns")
     found = finding_array(F.col("json"), F.col("declared"), reasons=("null_key", "bad_value"))
-    checked = (with_declared(rec, cols)
-               .withColumn("reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"])))
-               .drop("declared"))
+    checked = checkpointed(with_declared(rec, cols)  # read twice: for the quarantine and for the result
+                           .withColumn("reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"])))
+                           .drop("declared"))
     (checked.where(F.size("reasons") > 0)
      .select("db", "table", "msg_key", "kind", "file", "pos", "row", "sub", "json", "reasons")
      .write.mode("overwrite").parquet(quarantine or new_work_dir(spark, f"quarantine-{table}")))
@@ -328,7 +330,7 @@ def fan_out_upsert(spark: SparkSession, folder: str, root: str | None = None, da
     specs = cat.registered(cat.load_catalog(spark, folder, database))
     ensure_targets(spark, root, specs)
     ch = cl.distinct_changes(cl.flatten_source(read_feed(spark, folder)), where=F.col("db") == database)
-    ch = ch.join(F.broadcast(cat.routes(spark, specs)), ["db", "table"], "left_semi").persist()
+    ch = ch.join(cat.routes(spark, specs), ["db", "table"], "left_semi").persist()
     write_replicas(spark, ch, specs, root, "full")
     ch.unpersist()
     return replica_state(spark, root, specs)

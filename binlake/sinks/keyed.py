@@ -20,8 +20,6 @@ step, so a key changed millions of times costs one row per map task.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,7 +164,3 @@ def describe(spark: SparkSession, root: str, name: str) -> DataFrame:
     rows = [(name, f.name, i + 1, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "target string, column_name string, ordinal int, spark_type string, "
                                        "nullable boolean")
-
-
-def properties_json(spark: SparkSession, root: str, name: str) -> str:
-    return json.dumps(table_properties(spark, root, name), sort_keys=True)

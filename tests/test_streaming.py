@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from binlake.plans import cogroup, wide_table
+from binlake.plans import cogroup, feed, wide_table
 from binlake.plans.replication import run_replication
 from binlake.sources.tables import read_feed, read_table, stream_table
 from binlake.streaming import sessions
@@ -69,12 +69,12 @@ def test_replication_restart_equals_one_run(spark, tmp_path):
     from binlake.plans.replication import REPLICATE_DATABASE_SQL
     path = folder("sf0.001")
     landing = str(tmp_path / "landing")
-    feed = read_feed(spark, path)
+    landed = read_feed(spark, path)
     cut = F.lit(CUTS[1]).cast("timestamp")
-    feed.where(F.col("arrival_ts") < cut).write.parquet(f"{landing}/slice=0")
+    landed.where(F.col("arrival_ts") < cut).write.parquet(f"{landing}/slice=0")
     work = str(tmp_path / "work")
     run_replication(spark, path, f"{landing}/*", work, glob="*.parquet")
-    feed.where(F.col("arrival_ts") >= cut).write.parquet(f"{landing}/slice=1")
+    landed.where(F.col("arrival_ts") >= cut).write.parquet(f"{landing}/slice=1")
     got = run_replication(spark, path, f"{landing}/*", work, glob="*.parquet")
     again = run_replication(spark, path, f"{landing}/*", work, glob="*.parquet")
     expected = duck(path).sql(REPLICATE_DATABASE_SQL).df()
@@ -106,3 +106,13 @@ def test_streaming_counts_equal_batch(spark, tmp_path):
     merged = approx.merge(exact, on=hkey, suffixes=("", "_exact"))
     assert len(merged) == len(exact) == len(approx)
     assert ((merged.approx_keys - merged.approx_keys_exact).abs() <= 0.05 * merged.approx_keys_exact).all()
+
+
+def test_envelopes_that_land_twice_pass_once(spark, tmp_path):
+    path, work = folder("sf0.001"), str(tmp_path)
+    land_slices(read_feed(spark, path), f"{work}/landing")
+    for k in range(2):  # the second run finds the first slice again, as another file
+        run_available(feed.start_raw_envelopes(spark, f"{work}/landing/*", f"{work}/out", f"{work}/ckpt", "*.parquet", 1))
+        if k == 0:
+            spark.read.parquet(f"{work}/landing/slice=0").write.parquet(f"{work}/landing/slice=9")
+    assert_same(spark.read.parquet(f"{work}/out").drop("batch"), feed.raw_envelopes(read_feed(spark, path)).toPandas())
