@@ -41,22 +41,22 @@ def with_window(records: DataFrame, window: str = WINDOW) -> DataFrame:
     return records.withColumn("window", F.window("arrival_ts", window))
 
 
-def _side(records: DataFrame, prefix: str, extra: list[str]) -> DataFrame:
-    cols = [F.col(c).alias(f"{prefix}_{c}") for c in ("file", "pos", "row", "sub", *extra)]
-    return records.select("window", "join_key", *cols, im.image_map("json").alias(f"{prefix}_image"))
+def _side(records: DataFrame, prefix: str, *extra: Column) -> DataFrame:
+    cols = [F.col(c).alias(f"{prefix}_{c}") for c in ("file", "pos", "row", "sub")]
+    return records.select("window", "join_key", *cols, *extra, im.image_map("json").alias(f"{prefix}_image"))
 
 
-def window_join(parents: DataFrame, details: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def window_join(parents: DataFrame, details: DataFrame) -> DataFrame:
     """Inner equi-join of parents and details on join key within the same window.
 
     Every pair per key and window is produced. Inputs carry ``window`` (see
     :func:`with_window`). The join key is ``(window, join_key)``, so even a hot
-    parent only meets the details of one 10-second window at a time.
+    parent only meets the details of one 10-second window at a time. The
+    detail's id is read before the join, so a caller that selects neither image
+    shuffles none.
     """
-    extra = extra or []
-    p = _side(parents, "parent", extra)
-    d = _side(details, "detail", extra)
-    return p.join(d, ["window", "join_key"], "inner")
+    d = _side(details, "detail", im.integer_field(F.col("json"), "id").alias("detail_id"))
+    return _side(parents, "parent").join(d, ["window", "join_key"], "inner")
 
 
 def merge_images(parent_image: Column, detail_image: Column) -> Column:

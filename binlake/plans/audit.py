@@ -17,7 +17,7 @@ from binlake.functions import images as im
 from binlake.operators import changelog as cl
 from binlake.operators.ordered import checkpointed, log_bucket, neighbor
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
-from binlake.session import checkpoint_root, new_work_dir
+from binlake.session import new_work_dir
 from binlake.sources.tables import read_feed, read_table
 
 ROW_KEY = ["db", "table", "msg_key"]
@@ -300,48 +300,36 @@ def key_moves(changes: DataFrame) -> DataFrame:
                    & (F.col("from_id") != F.col("to_id"))))
 
 
-def follow_moves(spark: SparkSession, moves: DataFrame) -> DataFrame:
-    """Follow each starting id through its chain of later moves.
+def follow_moves(moves: DataFrame) -> DataFrame:
+    """Where each moved id ends up, and after how many moves.
 
-    Pointer chasing as repeated joins: each round advances every unfinished
-    chain by one move (the id's first move after the current position). Rounds
-    stop when no chain advances; each round's state is checkpointed to the
-    shared checkpoint folder so lineage stays short.
+    A move leads to the first later move of the id it creates. That next move is
+    found once, with :func:`neighbor`. Then every move takes over what its next
+    one has reached, again and again: reach doubles each round, so the rounds grow
+    with the logarithm of the longest chain. Each round is checkpointed.
     """
-    seq = F.struct("file", "pos", "row")
-    checkpoint_root(spark)
-    mv = moves.select("db", "table", "from_id", "to_id", "to_text", seq.alias("seq")).checkpoint()
-    first = (moves.groupBy("db", "table", "from_id")
-             .agg(F.min_by(F.struct("to_id", "to_text", seq.alias("seq"), "from_text"), seq).alias("m"))
-             .select("db", "table", F.col("from_id").alias("origin"), F.col("m.from_text").alias("original_id"), F.col("m.to_id").alias("cur"),
-                     F.col("m.to_text").alias("cur_text"), F.col("m.seq").alias("cur_seq"),
-                     F.lit(1).alias("hops")))
-    state = first.checkpoint()
-    active = state
-    done_parts = []
-    while True:
-        nxt = (active.alias("s").join(mv.alias("m"), (F.col("s.db") == F.col("m.db")) & (F.col("s.table") == F.col("m.table"))
-                                     & (F.col("s.cur") == F.col("m.from_id")) & (F.col("m.seq") > F.col("s.cur_seq")))
-               .groupBy("s.db", "s.table", "s.origin")
-               .agg(F.min_by(F.struct("m.to_id", "m.to_text", "m.seq"), F.col("m.seq")).alias("n"))
-               .select(F.col("db"), F.col("table"), "origin", F.col("n.to_id").alias("cur"),
-                       F.col("n.to_text").alias("cur_text"), F.col("n.seq").alias("cur_seq")))
-        advanced = (active.drop("cur", "cur_text", "cur_seq")
-                    .join(nxt, ["db", "table", "origin"])
-                    .withColumn("hops", F.col("hops") + 1)).checkpoint()
-        finished = active.join(nxt, ["db", "table", "origin"], "left_anti")
-        done_parts.append(finished)
-        if advanced.isEmpty():
-            break
-        active = advanced
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out.select("db", "table", "original_id", F.col("cur_text").alias("final_id"),
-                      F.col("hops").cast("int").alias("hops"))
+    at = ["db", "table", "from_id", *cl.LOG_ORDER]
+    once = moves.groupBy(*at).agg(F.min(F.struct("to_id", "to_text", "from_text")).alias("m")).select(*at, "m.*")
+    ends = F.explode(F.array(F.struct(F.col("from_id").alias("id"), F.lit(False).alias("arrives")),
+                             F.struct(F.col("to_id").alias("id"), F.lit(True).alias("arrives"))))
+    events = once.select("db", "table", *cl.LOG_ORDER, F.struct(*at).alias("move"), "from_text", "to_text", ends.alias("e"))
+    # At one log position departures come first, so a move is never its own next one.
+    linked = neighbor(events.select("*", "e.*").drop("e"), ["db", "table", "id"], [*cl.LOG_ORDER, "arrives"], log_bucket(),
+                      F.col("move"), "next", direction="next", where=~F.col("arrives"))
+    state = checkpointed(linked.where("arrives").select("move", "from_text", "to_text", "next", F.lit(1).alias("hops")))
+    while not state.where("next IS NOT NULL").isEmpty():
+        ahead = state.select(F.col("move").alias("ahead"), F.col("to_text").alias("reached"), F.col("next").alias("then"),
+                             F.col("hops").alias("more"))
+        state = checkpointed(state.join(ahead, F.col("next") == F.col("ahead"), "left").select(
+            "move", "from_text", F.coalesce("reached", "to_text").alias("to_text"), F.col("then").alias("next"),
+            (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops")))
+    first = F.min_by(F.struct("from_text", "to_text", "hops"), F.struct(*[F.col(f"move.{c}") for c in cl.LOG_ORDER]))
+    return (state.groupBy("move.db", "move.table", "move.from_id").agg(first.alias("f"))
+            .select("db", "table", F.col("f.from_text").alias("original_id"), F.col("f.to_text").alias("final_id"),
+                    F.col("f.hops").cast("int").alias("hops")))
 
 
 def resolve_key_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For every id that was moved by an update, the id it finally ends up under."""
     moves = key_moves(_changes(spark, folder, ops=("u",)))
-    return follow_moves(spark, moves)
+    return follow_moves(moves)

@@ -21,7 +21,7 @@ from binlake.plans import catalog as cat
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.plans.audit import finding_array, with_declared
 from binlake.sinks import keyed
-from binlake.session import new_work_dir
+from binlake.session import new_work_dir, remove_work_dir
 from binlake.sources.tables import read_feed, read_table
 
 
@@ -192,20 +192,21 @@ def table_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------- typed decoding
 
-def validate_after_images(changes: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split changes into (applicable, quarantined-with-reasons) by their after image.
+def with_reasons(changes: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add ``reasons``: why a change cannot be applied, empty if it can.
 
-    A change is quarantined when its after image has a null or absent id or a
-    value of the wrong JSON kind for its declared column. The check is a
-    projection over each row (after a broadcast of the fixed catalog), so
-    splitting needs no shuffle.
+    A change is unusable when its after image has a null or absent id or a
+    value of the wrong JSON kind for its declared column.
     """
     found = finding_array(F.col("after"), F.col("declared"), reasons=("null_key", "bad_value"))
-    checked = with_declared(changes, columns).withColumn(
+    return with_declared(changes, columns).withColumn(
         "reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"]))).drop("declared")
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    bad = checked.where(F.size("reasons") > 0)
-    return good, bad
+
+
+def validate_after_images(changes: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split changes into (applicable, quarantined-with-reasons) by their after image."""
+    checked = with_reasons(changes, columns)
+    return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
 
 
 def decode_rows(spark: SparkSession, folder: str, db: str = "shop", table: str = "data",
@@ -274,21 +275,25 @@ def write_replicas(spark: SparkSession, changes: DataFrame, specs: list[cat.Tabl
     ``changes`` is flattened and de-duplicated (one row per change). When
     ``columns`` is given, changes failing validation are quarantined instead of
     applied. Only targets with rows in the batch are written.
+
+    The batch is computed once and written to a work folder by source table, so
+    each target reads its own changes only. The folder is removed at the end.
     """
-    checked = None
     if columns is not None:
-        changes, bad = validate_after_images(changes, columns)
-        checked = changes = changes.persist()
+        changes = with_reasons(changes, columns)
+    staged = new_work_dir(spark, "staged-changes")
+    changes.write.partitionBy("db", "table").parquet(staged)
+    changes = spark.read.schema(changes.schema).parquet(staged)
+    if columns is not None:
         if quarantine_root:
-            bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+            changes.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        changes = changes.where(F.size("reasons") == 0)
     present = {(r["db"], r["table"]) for r in changes.select("db", "table").distinct().collect()}
     for spec in specs:
-        if (spec.db, spec.table) not in present:
-            continue
-        rows = replica_rows(changes.where((F.col("db") == spec.db) & (F.col("table") == spec.table)), spec)
-        keyed.upsert_batch(rows, root, spec.target, ["id"], batch_id, [c.name for c in spec.columns])
-    if checked is not None:
-        checked.unpersist()
+        if (spec.db, spec.table) in present:
+            rows = replica_rows(changes.where((F.col("db") == spec.db) & (F.col("table") == spec.table)), spec)
+            keyed.upsert_batch(rows, root, spec.target, ["id"], batch_id, [c.name for c in spec.columns])
+    remove_work_dir(spark, staged)
 
 
 def replica_state(spark: SparkSession, root: str, specs: list[cat.TableSpec]) -> DataFrame:
@@ -330,9 +335,7 @@ def fan_out_upsert(spark: SparkSession, folder: str, root: str | None = None, da
     specs = cat.registered(cat.load_catalog(spark, folder, database))
     ensure_targets(spark, root, specs)
     ch = cl.distinct_changes(cl.flatten_source(read_feed(spark, folder)), where=F.col("db") == database)
-    ch = ch.join(cat.routes(spark, specs), ["db", "table"], "left_semi").persist()
-    write_replicas(spark, ch, specs, root, "full")
-    ch.unpersist()
+    write_replicas(spark, ch.join(cat.routes(spark, specs), ["db", "table"], "left_semi"), specs, root, "full")
     return replica_state(spark, root, specs)
 
 

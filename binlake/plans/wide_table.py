@@ -81,11 +81,6 @@ def window_pairs(rec: DataFrame, window: str = jn.WINDOW) -> DataFrame:
     return jn.window_join(parents, details)
 
 
-def _detail_id(pairs: DataFrame) -> Column:
-    v = im.field(F.col("detail_image"), "id")
-    return F.when(im.is_integer(v), F.try_variant_get(v, "$", "bigint"))
-
-
 PAIR_COLUMNS = ["join_key", "parent_file", "parent_pos", "parent_row", "parent_sub", "detail_id",
                 "detail_file", "detail_pos", "detail_row", "detail_sub"]
 
@@ -94,8 +89,7 @@ def tumbling_window_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every parent/detail pair with equal key arriving in the same 10-second window."""
     pairs = window_pairs(_records(spark, folder, ops=cl.WRITE_OPS))
     return pairs.select(F.col("window.start").alias("window_start"), "join_key", "parent_file", "parent_pos",
-                        "parent_row", "parent_sub", _detail_id(pairs).alias("detail_id"), "detail_file",
-                        "detail_pos", "detail_row", "detail_sub")
+                        "parent_row", "parent_sub", "detail_id", "detail_file", "detail_pos", "detail_row", "detail_sub")
 
 
 TUMBLING_WINDOW_JOIN_SQL = """
@@ -123,8 +117,7 @@ FROM k p JOIN k d ON p.t = 'data' AND d.t = 'data_detail' AND p.w = d.w AND p.id
 def merge_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each window pair merged into one flat JSON record in which the detail's fields win."""
     pairs = window_pairs(_records(spark, folder, ops=cl.WRITE_OPS))
-    return pairs.select(*[c if c != "detail_id" else _detail_id(pairs).alias("detail_id") for c in PAIR_COLUMNS],
-                        jn.merged_json(F.col("parent_image"), F.col("detail_image")).alias("merged"))
+    return pairs.select(*PAIR_COLUMNS, jn.merged_json(F.col("parent_image"), F.col("detail_image")).alias("merged"))
 
 
 # ---------------------------------------------------------- target projection

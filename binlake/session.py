@@ -67,6 +67,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with :func:`new_work_dir` and no longer reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``binlake`` importable in Python workers (needed by pandas UDF jobs).
 

@@ -92,7 +92,7 @@ def test_moves_tell_numbers_from_text(spark):
     moves = [(1, "1", "10"), (2, '"1"', "3")]  # made-up moves of the ids 1 and "1"
     rows = [("shop", "t", "f", pos, 0, "u", f'{{"id":{a}}}', f'{{"id":{b}}}') for pos, a, b in moves]
     changes = spark.createDataFrame(rows, "db string, table string, file string, pos long, row int, op string, before string, after string")
-    got = {(r.final_id, r.hops) for r in audit.follow_moves(spark, audit.key_moves(changes)).collect()}
+    got = {(r.final_id, r.hops) for r in audit.follow_moves(audit.key_moves(changes)).collect()}
     assert got == {("10", 1), ("3", 1)}
 
 
