@@ -3,6 +3,8 @@
 Online best fit: each piece goes to the open sequence it fills best. Open sequences are found through a bitset with one
 bit for each amount of free space, so a placement costs a shift and a lowest-bit test. When all bins are open and none
 has room, the fullest closes first.
+
+Pieces arrive in waves with the longest first, so that the short ones fill what the long ones leave.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ OPEN_BINS = 1024
 #: Pieces packed by one task. The number of tasks follows the input, and each leaves at most ``OPEN_BINS`` unfilled
 #: sequences behind.
 PIECES_PER_TASK = 200_000
+#: Pieces that are put in order of length together. Unless most are long, they need fewer bins than can be open.
+WAVE = 2000
 
 
 class OpenBins:
@@ -89,8 +94,8 @@ def token_pieces(
 def pack(pieces: DataFrame, tasks: int, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
     """Give every row of ``pieces`` (lengths in ``length``) a ``sequence_id`` and its ``offset`` in that sequence.
 
-    Rows are dealt to ``tasks`` tasks by a hash of all their columns and packed in the order of that hash, so a task
-    that runs again gives the same sequences. Sequence ids are unique, not consecutive.
+    Rows are dealt to ``tasks`` tasks by a hash of all their columns and packed in waves in the order of that hash, so a
+    task that runs again gives the same sequences. Sequence ids are unique, not consecutive.
     """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema.fields)}, sequence_id bigint, offset bigint"
 
@@ -99,7 +104,11 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = SEQUENCE_TOKENS, open_bi
 
         bins, first = OpenBins(capacity, open_bins), TaskContext.get().partitionId() << 40
         for batch in batches:
-            placed = [bins.place(n) for n in batch.column("length").to_pylist()]
+            lengths = batch.column("length").to_numpy()
+            placed = [(0, 0)] * len(lengths)
+            for at in range(0, len(lengths), WAVE):
+                for i in (at + np.argsort(-lengths[at : at + WAVE], kind="stable")).tolist():
+                    placed[i] = bins.place(int(lengths[i]))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
                 names=[*batch.schema.names, "sequence_id", "offset"],

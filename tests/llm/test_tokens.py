@@ -107,3 +107,13 @@ def test_best_fit_finds_the_tightest_row():
 ])
 def test_empty_tables_give_empty_results(spark, docs, run):
     assert run(spark, docs.limit(0)).count() == 0
+
+
+def test_few_sequences_stay_unfilled(spark):
+    draw = random.Random(6)
+    lengths = [min(2048, int(draw.expovariate(1 / 600)) + 1) for _ in range(6000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint")
+    packed = bounded_packing.pack(pieces, tasks=1).toPandas()
+    assert sorted(packed.length) == sorted(lengths)
+    assert packed.groupby("sequence_id").length.sum().max() <= 2048
+    assert packed.sequence_id.nunique() <= 1.005 * sum(lengths) / 2048
