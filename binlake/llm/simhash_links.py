@@ -24,6 +24,8 @@ from binlake.llm.components import connected_components
 from binlake.llm.simhash import fingerprint
 
 MAX_BITS = 3
+#: Fingerprints under one key from which they are divided before they are compared.
+MANY_PRINTS = 2000
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the Golay code.
 GENERATOR = 0b101011100011
 
@@ -91,6 +93,25 @@ def spanning_links(prints: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def group_links(prints: np.ndarray) -> list[tuple[int, int]]:
+    """As ``spanning_links``, for the fingerprints under one key, of which there may be many.
+
+    A large group is divided by the values of every fourth bit. Three differing bits leave one of the four sets of bits
+    equal, so each link is found within a part.
+    """
+    if len(prints) <= MANY_PRINTS:
+        return spanning_links(prints)
+    prints, links = np.unique(prints), []
+    for bits in range(4):
+        part = prints.view(np.uint64) & np.uint64(0x1111111111111111 << bits)
+        order = np.argsort(part, kind="stable")
+        ends = np.flatnonzero(np.diff(part[order])) + 1
+        for some in np.split(prints[order], ends):
+            if len(some) > 1:
+                links += spanning_links(some)
+    return links
+
+
 def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch.column(0).to_numpy()
@@ -105,7 +126,7 @@ def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
         sizes = np.diff(np.append(starts, len(keys)))
-        found = [x for a, n in zip(starts[sizes > 1], sizes[sizes > 1], strict=True) for x in spanning_links(prints[a : a + n])]
+        found = [x for a, n in zip(starts[sizes > 1], sizes[sizes > 1], strict=True) for x in group_links(prints[a : a + n])]
         return pa.RecordBatch.from_arrays(
             [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], names=["a", "b"],
         )

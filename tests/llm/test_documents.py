@@ -93,6 +93,16 @@ def test_fuzzy_keys_meet_within_three_bits():
     assert {row for row, _ in keys[0] & keys[1]} == set(range(len(a)))
 
 
+def test_large_groups_keep_every_link():
+    draws = np.random.default_rng(8)
+    prints = draws.integers(-(2**63), 2**63 - 1, 1500, dtype=np.int64)
+    near = prints.copy()
+    for _ in range(3):
+        near ^= np.left_shift(np.int64(1), draws.integers(0, 64, len(near)))
+    links = simhash_links.group_links(np.concatenate((prints, near)))
+    assert {frozenset(x) for x in links} == {frozenset(x) for x in zip(prints.tolist(), near.tolist(), strict=True)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(1000, 1001), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in connected_components(spark, links, "a", "b").collect()}
