@@ -1,14 +1,17 @@
 """Licence scan of a file tree.
 
-Statements that may name a licence are compared with licence templates as sparse TF-IDF vectors, and the nearest template
-by cosine is the file's licence. Files without one inherit that of the licence file in the nearest directory above them,
-found by joining paths.
+Around every mention of a licence, the words are compared with licence templates as TF-IDF vectors, in windows as long as
+each template, so a statement is found wherever it stands. The nearest template by cosine is the file's licence. Files
+without one inherit that of the licence file in the nearest directory above them, found by joining paths.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from math import log, sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +20,24 @@ from binlake.llm.common import map_texts, stored
 
 #: Typical statements of each licence, by SPDX identifier.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the Apache License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "GNU General Public License version 2 as published by the Free Software Foundation"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "GNU General Public License version 3 as published by the Free Software Foundation"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3"],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2", "GNU General Public License version 2 as published by the Free Software Foundation",
+        "GNU General Public License as published by the Free Software Foundation, either version 2 of the License",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3", "GNU General Public License version 3 as published by the Free Software Foundation",
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License version 3 as published by the Free Software Foundation",
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License version 3 as published by the Free Software Foundation",
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -32,60 +47,83 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
-#: Cosine from which a statement counts as a template's.
+#: Endings of the SPDX identifiers of the GNU licences.
+GNU_ENDINGS = ("", "+", "-only", "-or-later")
+#: Words that tell licences apart. A window lacks none that its template has: "the ISC License" is not the MIT License.
+NAMES = frozenset(
+    "mit apache gnu lesser affero bsd 2-clause 3-clause mozilla cc0 cc by by-sa by-nc by-nd commons attribution "
+    "attribution-sharealike attribution-noncommercial attribution-noderivatives 1 2 3 4".split()
+)
+#: Names that make another licence of the one whose other words they stand among; a window has none that its template lacks.
+VARIANTS = frozenset({"lesser", "affero"})
+#: Cosine from which a window counts as a template's.
 NEAR = 0.6
-#: Words that every template's statements have one of.
-NAMES_LICENCE = re.compile(rb"licen[cs]|public domain|permission is hereby|redistribution and use|neither the name of", re.I)
-#: A statement's words around the name of a licence; longer lines are cut into windows of this many words.
-STATEMENT_WORDS = 24
+#: Every template has a word with one of these.
+MENTION = r"licen[cs]|domain|hereby|redistribution|neither"
+MENTIONED, MENTIONS = re.compile(MENTION.encode(), re.I), re.compile(MENTION)
+WORD = re.compile(r"[^\W_]+(?:-[^\W_]+|\.\d+)*\+?")
+VERSION = re.compile(r"v?(\d+)(?:\.0)?")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 
 
-def statements(text: bytes) -> set[str]:
-    """What a text says about licences: for every mention, its line or the words around it."""
-    found = set()
-    for line in text.split(b"\n") if NAMES_LICENCE.search(text) else ():
-        if NAMES_LICENCE.search(line):
-            words = line.decode().split()
-            if len(words) <= STATEMENT_WORDS:
-                found.add(" ".join(words))
-                continue
-            step = STATEMENT_WORDS // 2
-            windows = (" ".join(words[at : at + STATEMENT_WORDS]) for at in range(0, len(words), step))
-            found.update(w for w in windows if NAMES_LICENCE.search(w.encode()))
-    return found
+def words_of(text: str) -> list[str]:
+    """Words in lower case, versions and the spelling of "licence" made alike."""
+    words = WORD.findall(text.lower().replace("licenc", "licens"))
+    return [v[1] if (v := VERSION.fullmatch(w)) else w for w in words]
 
 
-def terms(statement: str) -> F.Column:
-    """The words of a statement, with how often each occurs."""
-    words = F.filter(F.split(F.lower(statement), r"[^\p{L}\p{N}-]+"), lambda w: w != "")
-    return F.explode(F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("term"), F.size(F.filter(words, lambda x: x == w)).alias("tf"))))
+@lru_cache(maxsize=1)
+def _templates() -> tuple[list[tuple[str, Counter, frozenset[str], float]], dict[str, float], float]:
+    """(licence, words, names among them, length) of each template, the weight of their words and that of any other.
 
-
-def nearest_templates(spark: SparkSession, found: DataFrame) -> DataFrame:
-    """(statement, licence, similarity) for each distinct statement near a template.
-
-    ``found`` has distinct statements and the number ``n`` of files with each. Document frequencies are counted over all
-    of them and the templates.
+    Document frequencies are counted over the templates, so what is found in a file doesn't depend on other files.
     """
-    templates = spark.createDataFrame([(licence, t, 1) for licence, some in TEMPLATES.items() for t in some], "licence string, statement string, n bigint")
-    mine = stored(spark, found.select("statement", "n", terms("statement").alias("t")).select("statement", "n", "t.*"), "statement-terms")
-    theirs = templates.select("licence", "statement", "n", terms("statement").alias("t")).select("licence", "statement", "n", "t.*")
-    counts = mine.select("term", "n").union(theirs.select("term", "n")).groupBy("term").agg(F.sum("n").alias("df"))
-    total = found.agg(F.sum("n")).first()[0] or 0
-    idf = counts.select("term", (F.log((F.lit(total) + 1) / (F.col("df") + 1)) + 1).alias("idf"))
-    weigh = lambda rows: rows.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    weighed = stored(spark, weigh(mine), "statement-weights")
-    length = lambda rows, *key: rows.groupBy(*key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    template_weights = weigh(theirs).withColumnsRenamed({"statement": "template", "w": "template_w"}).select("licence", "template", "term", "template_w")
-    template_lengths = template_weights.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("template_w") ** 2)).alias("template_length"))
-    products = (
-        weighed.join(template_weights, "term").groupBy("statement", "licence", "template").agg(F.sum(F.col("w") * F.col("template_w")).alias("dot"))
-    )
-    cosine = (F.col("dot") / (F.col("length") * F.col("template_length"))).alias("similarity")
-    near = products.join(length(weighed, "statement"), "statement").join(template_lengths, ["licence", "template"]).select("statement", "licence", cosine)
-    best = F.max(F.struct("similarity", "licence")).alias("b")
-    return near.where(F.col("similarity") >= NEAR).groupBy("statement").agg(best).select("statement", "b.licence", "b.similarity")
+    some = [(licence, Counter(words_of(t))) for licence, statements in TEMPLATES.items() for t in statements]
+    known = len(some)
+    for licence in TEMPLATES:
+        for ending in GNU_ENDINGS if "GPL" in licence else ("",):
+            some.append((licence, Counter(words_of(f"SPDX-License-Identifier: {licence}{ending}"))))
+    found_in = Counter(w for _, words in some for w in words)
+    weight = {w: log((len(some) + 1) / (n + 1)) + 1 for w, n in found_in.items()}
+    made = []
+    for i, (licence, words) in enumerate(some):
+        names = words.keys() & NAMES if i < known else words.keys()
+        made.append((licence, words, frozenset(names), sqrt(sum((n * weight[w]) ** 2 for w, n in words.items()))))
+    return made, weight, log(len(some) + 1) + 1
+
+
+def _longest() -> int:
+    return max(words.total() for _, words, _, _ in _templates()[0])
+
+
+@lru_cache(maxsize=20_000)
+def nearest_template(before: tuple[str, ...], after: tuple[str, ...]) -> tuple[float, str] | None:
+    """(similarity, licence) of the best window that holds the first word of ``after``, if any is near a template."""
+    templates, weight, other = _templates()
+    words, at = before + after, len(before)
+    present, best = set(words), None
+    for licence, template, names, length in templates:
+        if not names <= present:
+            continue
+        size = template.total()
+        for start in range(max(0, at - size + 1), max(0, min(at, len(words) - size)) + 1):
+            window = Counter(words[start : start + size])
+            if names <= window.keys() and window.keys() & VARIANTS <= names:
+                dot = sum(n * template[w] * weight[w] ** 2 for w, n in window.items() if w in template)
+                own = sqrt(sum((n * weight.get(w, other)) ** 2 for w, n in window.items()))
+                found = (round(dot / (own * length), 9), licence)
+                if found[0] >= NEAR and (best is None or found > best):
+                    best = found
+    return best
+
+
+def licence_of(text: bytes) -> tuple[float, str] | None:
+    """(similarity, licence) of the statement in a text that is most like its template, if there is any."""
+    if not MENTIONED.search(text):
+        return None
+    words, reach = words_of(text.decode()), _longest()
+    around = {(tuple(words[max(0, i - reach + 1) : i]), tuple(words[i : i + reach])) for i, w in enumerate(words) if MENTIONS.search(w)}
+    return max(filter(None, (nearest_template(*a) for a in around)), default=None)
 
 
 def file_licences(spark: SparkSession, files: DataFrame, file_id: str = "doc_id", path: str = "path", text: str = "text") -> DataFrame:
@@ -96,12 +134,14 @@ def file_licences(spark: SparkSession, files: DataFrame, file_id: str = "doc_id"
     directory. Files without any have nulls, and so do files with a null text and no licence above them. Repeated rows
     are all returned; rows without a path inherit nothing.
     """
-    make = lambda: lambda texts: ([(s,) for s in statements(t)] for t in texts)
     numbered = files.select(F.col(file_id).alias("id"), F.col(path).alias("path"), F.col(text).alias("text"))
-    said = stored(spark, map_texts(numbered, ["id", "path"], "text", "statement string", make), "licence-statements")
-    templates = nearest_templates(spark, said.groupBy("statement").agg(F.count("*").alias("n")))
+
+    def make() -> Callable[[Iterable[bytes]], Iterator[list[tuple]]]:
+        return lambda texts: ([found] if (found := licence_of(t)) else [] for t in texts)
+
+    said = map_texts(numbered, ["id", "path"], "text", "similarity double, licence string", make)
     best = F.max(F.struct("similarity", "licence")).alias("own")
-    own = stored(spark, said.join(templates, "statement").groupBy("id", "path").agg(best), "own-licences")
+    own = stored(spark, said.groupBy("id", "path").agg(best), "own-licences")
 
     folder_of = F.regexp_extract("path", r"^(.*?)/?[^/]*$", 1)
     licence_files = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))

@@ -138,3 +138,23 @@ def test_licences_are_found_and_inherited(spark):
     }
     assert licences.file_licences(spark, table).count() == len(files)
     assert licences.file_licences(spark, table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("statement", "licence"), [
+    ("Released under the MIT License.", "MIT"), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("# This file is licensed under the MIT License. See LICENSE in the project root for details.", "MIT"),
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("# the GNU Lesser General Public License as published by\n# the Free Software Foundation, either version 3", "LGPL-3.0"),
+    ("SPDX-License-Identifier: ISC", None), ("Released under the ISC License.", None), ("You need a driving licence.", None),
+])
+def test_licences_inside_long_lines(statement, licence):
+    for n in (0, 1, 40, 400):
+        text = " ".join([*(f"left{i}" for i in range(n)), statement, *(f"right{i}" for i in range(n))])
+        assert (licences.licence_of(text.encode()) or (0, None))[1] == licence
+
+
+def test_every_template_is_found_in_full():
+    for licence, statements in licences.TEMPLATES.items():
+        for statement in [*statements, f"SPDX-License-Identifier: {licence}"]:
+            assert licences.licence_of(f"so {statement} it is".encode()) == (1, licence)
