@@ -187,9 +187,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest id, rows without an id last.
 
-    ``docs`` must be read from files, whose rows Spark numbers alike each time; the numbers tell repeated rows apart.
+    Numbers tell repeated rows apart. They are written with the rows, as Spark may number the same files differently when
+    it reads them again, for instance after an executor was lost.
     """
-    numbered = docs.withColumn("\0row", F.monotonically_increasing_id())
+    numbered = stored(spark, docs.withColumn("\0row", F.monotonically_increasing_id()), "numbered-documents")
     order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("\0row").alias("row"))
     rows = stored(spark, fingerprints(numbered.select(order.alias("order"), F.col(text).alias("text")), ["order"]), "fingerprints")
     firsts = stored(spark, rows.groupBy("print").agg(F.min("order").alias("first")), "distinct-fingerprints")

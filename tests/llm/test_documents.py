@@ -83,6 +83,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash_links.near_duplicate_groups(spark, docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_when_files_are_split_anew(spark, monkeypatch):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randint(0, 9999)}" for _ in range(50 + 10 * (i % 7))) for i in range(60)]
+    docs = spark.createDataFrame([(i, texts[i % 60]) for i in range(180)], "doc_id bigint, text string")
+    written = simhash_links.stored(spark, docs.repartition(12, "doc_id"), "documents")
+    setting, find = "spark.sql.files.maxPartitionBytes", simhash_links.print_components
+
+    def split_anew(*args):
+        spark.conf.set(setting, "2k")  # as with another number of cores
+        return find(*args)
+
+    monkeypatch.setattr(simhash_links, "print_components", split_anew)
+    try:
+        kept = sorted(r.doc_id for r in simhash_links.one_of_each_group(spark, written).collect())
+    finally:
+        spark.conf.unset(setting)
+    assert kept == list(range(60))
+
+
 def test_fuzzy_keys_meet_within_three_bits():
     draws = np.random.default_rng(2)
     a = draws.integers(-(2**63), 2**63 - 1, 2000, dtype=np.int64)
