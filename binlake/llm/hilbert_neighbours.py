@@ -202,7 +202,9 @@ def nearest_neighbours(
     size = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    ordered = stored(spark, along_curves(known.where(F.size("vector") == size["size"])), "hilbert-curves")
+    # Copies would take the places of other neighbours wherever only the best are kept.
+    once = known.where(F.size("vector") == size["size"]).groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
+    ordered = stored(spark, along_curves(once.select("vec_id", "is_query", "vector")), "hilbert-curves")
     seeds = stored(spark, best_of(window_pairs(ordered, k), k), "window-neighbours")
     bounds = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
     runs = ordered.where("curve = 0").select("vec_id", "vector")

@@ -133,6 +133,7 @@ def test_neighbours_equal_brute_force(spark):
     vectors = draws.normal(size=(900, 12))
     vectors[100:300] = vectors[100]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, None), (5050, [0.0] * 12), (5100, [float("nan")] * 12), (5150, [1.0])]
+    rows += 5 * rows[300:600]  # repeated rows count once
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     got = hilbert_neighbours.nearest_neighbours(spark, table, hilbert_neighbours.F.col("vec_id") % 50 == 0).collect()
     unit = hilbert_neighbours.normed(vectors)
