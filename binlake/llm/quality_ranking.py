@@ -2,21 +2,22 @@
 
 A Bradley-Terry model gives each document a strength, linear in its features, and says that the better of two wins with
 the logistic probability of the difference. It is fitted to pairs of a good and a bad labelled document. What is kept is
-then a matter of rank: the threshold is the quantile of strengths that matches the share of bad documents.
+then a matter of rank: the threshold is the quantile of strengths that matches the share of bad documents, over all
+labelled ones.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binlake.llm.common import map_texts, table
-from binlake.llm.labelled import held_out, training_texts
+from binlake.llm.common import map_texts, stored, table
+from binlake.llm.labelled import held_out, known_labels, training_texts
 from binlake.llm.quality_ledger import measure
 
 #: Labelled documents that the model is fitted to at most, and good documents that each bad one is compared with.
@@ -53,8 +54,11 @@ class Ranking:
     weights: tuple[float, ...]
     threshold: float
 
+    def strength(self, values: tuple[float, ...]) -> float:
+        return float(np.dot(self.weights, values))
+
     def score(self, values: tuple[float, ...]) -> float:
-        margin = float(np.dot(self.weights, values)) - self.threshold + np.log(KEEP_SCORE / (1 - KEEP_SCORE))
+        margin = self.strength(values) - self.threshold + np.log(KEEP_SCORE / (1 - KEEP_SCORE))
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
@@ -63,7 +67,10 @@ INDIFFERENT = Ranking((0.0,) * len(FEATURES), float(np.log(KEEP_SCORE / (1 - KEE
 
 
 def fit_ranking(values: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> Ranking:
-    """Newton's method on the logistic loss of feature differences, with a small penalty on the weights."""
+    """Newton's method on the logistic loss of feature differences, with a small penalty on the weights.
+
+    This finds the weights only; the threshold is 0.
+    """
     if good.all() or not good.any():
         return INDIFFERENT
     scale = values.std(axis=0)
@@ -79,20 +86,42 @@ def fit_ranking(values: np.ndarray, good: np.ndarray, penalty: float = 1e-3, ste
         weights += (step := np.linalg.solve(curve, slope))
         if np.abs(step).max() < 1e-6:
             break
-    strengths = np.sort(scaled @ weights)
-    first_kept = int((~good).sum())  # the quantile of the share of bad documents
-    threshold = (strengths[first_kept - 1] + strengths[first_kept]) / 2
-    return Ranking(tuple(weights / np.where(scale > 0, scale, 1)), float(threshold))
+    return Ranking(tuple(weights / np.where(scale > 0, scale, 1)), 0.0)
+
+
+def dividing_strength(judged: DataFrame, accuracy: int = 10_000) -> float:
+    """The exact quantile of ``strength`` that matches the share of rows whose ``label`` isn't 1; both kinds must occur.
+
+    Approximate quantiles enclose it, and only the few strengths between them are collected.
+    """
+    rows, bad = judged.agg(F.count("*"), F.count_if(F.col("label") != 1)).first()
+    reach = 2 / accuracy
+    while True:
+        around = [max(0.0, bad / rows - reach), min(1.0, bad / rows + reach)]
+        low, high = judged.agg(F.percentile_approx("strength", around, accuracy)).first()[0]
+        below = judged.where(F.col("strength") < low).count()
+        near = judged.where(F.col("strength").between(low, high)).groupBy("strength").count().toPandas().sort_values("strength")
+        ends = below + near["count"].to_numpy().cumsum()
+        if below < bad < ends[-1]:
+            last_bad, first_kept = near["strength"].to_numpy()[np.searchsorted(ends, [bad - 1, bad], side="right")]
+            return float((last_bad + first_kept) / 2)
+        reach *= 10
 
 
 def learn_ranking(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ranking:
-    """Fit the model to a bounded sample of the labelled documents."""
+    """Fit the model to a bounded sample of the labelled documents, and take the threshold from all of them."""
     sample = training_texts(docs, labels, "quality", rows)
     columns = ", ".join(f"{f} double" for f in FEATURES)
     make = lambda: lambda texts: ([features(t)] for t in texts)
     found = map_texts(sample, ["label"], "text", columns, make).toPandas()
     ordered = found.sort_values(list(found.columns), ignore_index=True)  # the same pairs are drawn each time
-    return fit_ranking(ordered[list(FEATURES)].to_numpy(float), ordered["label"].to_numpy() == 1)
+    ranking = fit_ranking(ordered[list(FEATURES)].to_numpy(float), ordered["label"].to_numpy() == 1)
+    if ranking is INDIFFERENT:
+        return ranking
+    measured = lambda: lambda texts: ([(ranking.strength(features(t)),)] for t in texts)
+    strengths = map_texts(docs.select(F.col("doc_id").alias("id"), "text"), ["id"], "text", "strength double", measured)
+    judged = strengths.join(known_labels(labels, "quality"), "id").select("strength", "label")
+    return replace(ranking, threshold=dividing_strength(stored(docs.sparkSession, judged, "labelled-strengths")))
 
 
 def scored(docs: DataFrame, keep: list[str], ranking: Ranking, text: str = "text") -> DataFrame:

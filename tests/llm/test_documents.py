@@ -51,6 +51,28 @@ def test_one_kind_of_label_prefers_nothing():
     assert ranking.score(quality_ranking.features(b"")) == pytest.approx(0.5)
 
 
+def test_threshold_covers_all_labelled_documents(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(800):  # made-up texts; the more bars, the likelier a bad label
+        bars = draw.random()
+        text = " ".join(f"w{draw.randint(0, 9999)}" + "|" * (draw.random() < bars) for _ in range(80))
+        rows.append((i, text, int(draw.random() > bars)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    ranking = quality_ranking.learn_ranking(docs.drop("quality"), docs.drop("text"), rows=60)
+    known = docs.where(~quality_ranking.held_out())
+    assert quality_ranking.well_ranked(known, ranking).count() == known.where("quality = 1").count()
+
+
+def test_dividing_strength_equals_sorting(spark):
+    draws = np.random.default_rng(7)
+    for decimals in (1, 9):
+        strengths, labels = draws.normal(size=5000).round(decimals), draws.integers(0, 2, 5000)
+        judged = spark.createDataFrame(list(zip(strengths.tolist(), labels.tolist(), strict=True)), "strength double, label int")
+        bad = int((labels == 0).sum())
+        assert quality_ranking.dividing_strength(judged, 100) == np.sort(strengths)[bad - 1 : bad + 1].mean()
+
+
 def test_clauses_not_words_make_text_toxic():
     score = toxicity.Grammar(frozenset(), {}).scorer()
     assert score(b"") == score(b"A fine day. You are kind.") == 0
