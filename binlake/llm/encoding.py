@@ -36,12 +36,13 @@ def spaced_words(text: bytes) -> list[str]:
 class Remembered(dict):
     """A function's values by argument, computed when first asked for."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, entries: int = TABLE_ENTRIES):
         super().__init__()
         self.function = function
+        self.entries = entries
 
     def __missing__(self, key):
-        if len(self) >= TABLE_ENTRIES:
+        if len(self) >= self.entries:
             self.clear()
         value = self[key] = self.function(key)
         return value
