@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from binlake.operators import sessions as se
 from binlake.session import new_work_dir, ship_package
-from binlake.sources.tables import read_table, stream_table
+from binlake.sources.tables import landing_of, read_table, stream_table
 from binlake.streaming.clean_feed import run_available
 from binlake.streaming.sessions import emitted, start_sessions
 
@@ -169,8 +169,7 @@ def cogroup_lines_job(spark: SparkSession, folder: str, gap_seconds: int = se.GA
     work = new_work_dir(spark, "cogroup")
 
     def one(name):
-        return (stream_table(spark, folder, "kv_lines", glob="kv_lines*.parquet",
-                             max_files_per_trigger=max_files_per_trigger)
+        return (stream_table(spark, landing_of(folder, "kv_lines"), "kv_lines", max_files_per_trigger=max_files_per_trigger)
                 .where(F.col("stream") == name))
 
     lines = tag_streams(one(se.FIRST), one(se.SECOND))

@@ -11,7 +11,7 @@ from binlake.operators import changelog as cl
 from binlake.plans.replicas import LATEST_BY_KEY_SQL
 from binlake.session import new_work_dir
 from binlake.sinks import keyed
-from binlake.sources.tables import stream_feed
+from binlake.sources.tables import landing_of, stream_feed
 from binlake.streaming.clean_feed import run_available
 
 LINES = "contract_lines"
@@ -64,7 +64,7 @@ def totals(spark: SparkSession, root: str) -> DataFrame:
 def contract_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per contract and status after the stream has applied all that has landed."""
     work = new_work_dir(spark, "contract-totals")
-    run_available(start_contract_lines(spark, folder, f"{work}/warehouse", f"{work}/ckpt", glob="cdc_feed*.parquet"))
+    run_available(start_contract_lines(spark, landing_of(folder, "cdc_feed"), f"{work}/warehouse", f"{work}/ckpt"))
     return totals(spark, f"{work}/warehouse")
 
 

@@ -10,7 +10,7 @@ from binlake.operators import changelog as cl
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.session import new_work_dir
 from binlake.sinks.keyed import _fs_exists
-from binlake.sources.tables import read_feed, read_table, stream_feed
+from binlake.sources.tables import landing_of, read_feed, read_table, stream_feed
 from binlake.streaming.clean_feed import run_available
 
 
@@ -222,7 +222,7 @@ def start_raw_envelopes(spark: SparkSession, landing: str, output: str, checkpoi
 def raw_envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Captured database's envelopes passed on whole, deletes skipped, as the stream wrote them."""
     work = new_work_dir(spark, "envelopes")
-    run_available(start_raw_envelopes(spark, folder, f"{work}/out", f"{work}/ckpt", glob="cdc_feed*.parquet"))
+    run_available(start_raw_envelopes(spark, landing_of(folder, "cdc_feed"), f"{work}/out", f"{work}/ckpt"))
     return spark.read.schema(RAW_ENVELOPE).parquet(f"{work}/out").drop("batch")
 
 

@@ -23,7 +23,7 @@ from binlake.plans import catalog as cat
 from binlake.plans.replicas import validate_after_images
 from binlake.session import new_work_dir
 from binlake.sinks import keyed
-from binlake.sources.tables import read_table, stream_feed
+from binlake.sources.tables import landing_of, read_table, stream_feed
 from binlake.streaming.clean_feed import run_available
 
 OTHER = "other_fields"
@@ -103,6 +103,5 @@ def follow_schema_changes(spark: SparkSession, folder: str, db: str = "shop", ta
     """Replica of one table whose columns grow with the source's schema-change events."""
     work = new_work_dir(spark, "schema-replica")
     spec = cat.load_catalog(spark, folder, db)[(db, table)]
-    run_available(start_following(spark, folder, folder, f"{work}/warehouse", f"{work}/ckpt", spec,
-                                  glob="cdc_feed*.parquet"))
+    run_available(start_following(spark, folder, landing_of(folder, "cdc_feed"), f"{work}/warehouse", f"{work}/ckpt", spec))
     return replica_objects(spark, f"{work}/warehouse", spec.target)

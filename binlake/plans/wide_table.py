@@ -19,9 +19,9 @@ from binlake.operators import joins as jn
 from binlake.plans.replicas import latest_records
 from binlake.session import new_work_dir
 from binlake.sinks import keyed
-from binlake.sources.tables import read_feed
+from binlake.sources.tables import landing_of, read_feed
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
-from binlake.streaming.clean_feed import clean_schema, read_clean_stream, run_available, start_clean_stream
+from binlake.streaming.clean_feed import read_clean_stream, read_corrections_stream, read_hours, run_available, start_clean_stream
 
 TARGET = "dwd_contract_bill_mapping_data"
 
@@ -278,13 +278,15 @@ WHERE d.data_id IS NOT NULL
 
 # ------------------------------------------------------------- streaming job
 
-def write_pairs(pairs: DataFrame, batch_id: int, root: str, target: str = TARGET) -> None:
-    """Merge one micro-batch of window pairs and upsert them by detail id.
+def write_pairs(pairs: DataFrame, hours: list[int], root: str, target: str = TARGET) -> None:
+    """Merge the window pairs of whole arrival hours and upsert them by detail id.
+
+    They replace what was written for these hours before, so a pair that a corrected arrival time has split disappears.
 
     The target must already exist; its schema is read from it. Pairs whose
     detail amount is not a number are skipped. Among pairs for one id the last
     in (window start, detail position, parent position) order wins, across
-    micro-batches as well, because that order is the upsert's sequence.
+    hours as well, because that order is the upsert's sequence.
     """
     spark = pairs.sparkSession
     schema = keyed.table_schema(spark, root, target)
@@ -295,12 +297,13 @@ def write_pairs(pairs: DataFrame, batch_id: int, root: str, target: str = TARGET
     rows = (pairs.where(_numeric_or_null(damount))
             .select(project_image(m, schema).alias("_t"), seq.alias(keyed.SEQ))
             .select("_t.*", keyed.SEQ).where(F.col("id").isNotNull())
+            .withColumn("batch", F.format_string("h%010d", F.floor(F.unix_seconds(f"{keyed.SEQ}.w") / 3600)))
             .withColumn(keyed.DELETED, F.lit(False))
             .withColumn(keyed.META, F.struct(F.lit("+I").alias("op"), F.col(f"{keyed.SEQ}.detail_file").alias("file"),
                                              F.col(f"{keyed.SEQ}.detail_pos").alias("pos"),
                                              F.col(f"{keyed.SEQ}.detail_row").alias("row"),
                                              F.col("id").cast("string").alias("id"))))
-    keyed.upsert_batch(rows, root, target, ["id"], f"w{batch_id:012d}", [f.name for f in schema.fields])
+    keyed.replace_batches(rows, root, target, ["id"], [f"h{h:010d}" for h in hours], schema.names)
 
 
 def start_wide_table_stream(spark: SparkSession, clean_root: str, root: str, checkpoint: str,
@@ -308,26 +311,24 @@ def start_wide_table_stream(spark: SparkSession, clean_root: str, root: str, che
     """Stage 2: the window join, redone for every arrival hour that received changes.
 
     Changes may land long after they arrived, so no window is ever closed. Each micro-batch joins what the clean table
-    holds of the hours it touches and upserts the pairs; pairs found before are upserted again with the same values.
+    holds of the hours it touches, among them those that a corrected arrival time left, and replaces their pairs.
     Deletes are skipped and updates take part with their after image only. The target must exist.
     """
     keyed.table_schema(spark, root, target)
-    schema = clean_schema(spark)
     wanted = (F.concat_ws(".", "db", "table").isin(".".join(PARENT), ".".join(DETAIL))) & F.col("op").isin(*cl.WRITE_OPS)
-    hour = F.call_function("div", F.unix_seconds("arrival_ts"), F.lit(3600).cast("bigint"))
 
     def join_hours(batch: DataFrame, batch_id: int) -> None:
-        hours = [r[0] for r in batch.select(hour).distinct().collect()]  # a row for each hour
+        hours = [r[0] for r in batch.distinct().collect()]  # a row for each hour
         if not hours:
             return
-        from_ts, to_ts = (F.timestamp_seconds(F.lit(3600 * h)) for h in (min(hours), max(hours) + 1))
-        near = spark.read.schema(schema).parquet(clean_root).where(
-            wanted & (F.col("arrival_ts") >= from_ts) & (F.col("arrival_ts") < to_ts) & hour.isin(hours))
-        near = near.select("*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json"))
+        near = read_hours(spark, clean_root, hours, wanted).select(
+            "*", F.lit(cl.INSERT).alias("kind"), F.lit(0).alias("sub"), F.col("after").alias("json"))
         write_pairs(jn.window_join(jn.with_window(jn.parent_records(near, *PARENT), window),
-                                   jn.with_window(jn.detail_records(near, *DETAIL), window)), batch_id, root, target)
+                                   jn.with_window(jn.detail_records(near, *DETAIL), window)), hours, root, target)
 
-    writer = (read_clean_stream(spark, clean_root, where=wanted).writeStream.foreachBatch(join_hours)
+    touched = read_clean_stream(spark, clean_root, where=wanted).select("arrival_hour").union(
+        read_corrections_stream(spark, clean_root, wanted).select("arrival_hour"))
+    writer = (touched.writeStream.foreachBatch(join_hours)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -379,7 +380,7 @@ def maintain_wide_table(spark: SparkSession, folder: str, root: str | None = Non
     if root is None:
         root = f"{work}/warehouse"
         create_wide_target(spark, root, TARGET)
-    return run_wide_table(spark, folder, root, work, glob="cdc_feed*.parquet")
+    return run_wide_table(spark, landing_of(folder, "cdc_feed"), root, work)
 
 
 SPLIT_PARENT_DETAIL_SQL = f"""

@@ -67,6 +67,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can start to read it before anything was written."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(where)
+
+
 def remove_work_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made with :func:`new_work_dir` and no longer reads."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -111,6 +111,21 @@ def upsert_batch(changes: DataFrame, root: str, name: str, key: list[str], batch
     latest.write.mode("overwrite").parquet(f"{_path(root, name)}/changes/batch={batch_id}")
 
 
+def replace_batches(changes: DataFrame, root: str, name: str, key: list[str], batch_ids: list[str], columns: list[str]) -> None:
+    """Write several batches at once, each replacing what it held before.
+
+    As :func:`upsert_batch`, but ``changes`` names the batch of each row in ``batch``. A batch without rows is emptied: a
+    marker without a key, which readers never see, stands in each of them.
+    """
+    spark = changes.sparkSession
+    payload = F.struct(*[F.col(c) for c in columns], F.col(DELETED), F.col(META), F.col(SEQ))
+    latest = (changes.groupBy("batch", *key).agg(F.max_by(payload, F.col(SEQ)).alias("_w"))
+              .select("batch", *[F.col(f"_w.{c}").alias(c) for c in (*columns, DELETED, META, SEQ)]))
+    markers = spark.createDataFrame([(b, True) for b in batch_ids], f"batch string, {DELETED} boolean")
+    (latest.unionByName(markers, allowMissingColumns=True).repartition("batch").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{_path(root, name)}/changes"))
+
+
 def current(spark: SparkSession, root: str, name: str, key: list[str] | None = None,
             with_meta: bool = False) -> DataFrame:
     """The table as of now: last change per key across batches, deletes dropped."""

@@ -110,24 +110,55 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cdc_feed")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+def landing_of(folder: str, name: str) -> str:
+    """Where a table's files land in a folder that several tables share: files or folders named after the table."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def require_landed_files(spark: SparkSession, landing: str, glob: str) -> None:
+    """Raise if no file below ``landing`` (a path or pattern) has a name that matches ``glob``.
+
+    A stream over a misspelt path would otherwise end without an error and without rows.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matcher = hadoop.GlobPattern(glob)
+    for root in fs.globStatus(hadoop.Path(landing)) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            if matcher.matches(files.next().getPath().getName()):
+                return
+    raise FileNotFoundError(f"no files named {glob} at or below {landing}")
+
+
+def stream_table(spark: SparkSession, landing: str, name: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` whose names match ``glob``.
+    """Stream the Parquet files that land at or below ``landing``, at any depth.
 
-    ``glob`` defaults to ``<name>*.parquet`` so one folder can hold several
-    tables' landing files side by side.
+    ``landing`` is a file, a folder or a pattern of either, such as
+    :func:`landing_of` gives. ``glob`` selects file names. At least one file
+    must have landed; more may follow while the stream runs.
     """
     _pin_utc(spark)
+    glob = glob or "*.parquet"
+    require_landed_files(spark, landing, glob)
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(landing)
 
 
-def stream_feed(spark: SparkSession, folder: str, glob: str | None = None,
+def stream_feed(spark: SparkSession, landing: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, folder, "cdc_feed", glob, max_files_per_trigger)
+    return stream_table(spark, landing, "cdc_feed", glob, max_files_per_trigger)
+
+
+def read_landed(spark: SparkSession, landing: str, glob: str | None = None) -> DataFrame:
+    """Batch read of the feed files that :func:`stream_feed` would stream."""
+    _pin_utc(spark)
+    return (spark.read.schema(FEED_SCHEMA).option("pathGlobFilter", glob or "*.parquet")
+            .option("recursiveFileLookup", "true").parquet(landing))
 
 
 def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int,
