@@ -33,14 +33,22 @@ def is_number(value: Column) -> Column:
     return kind_of(value).rlike(NUMERIC_KIND)
 
 
+def number_digits(value: Column) -> Column:
+    """A JSON number as plain digits without trailing zeros, so that equal numbers give equal text.
+
+    Numbers in plain notation keep all of up to 38 digits. Those with an exponent are stored as doubles, which have no
+    fraction from 10^18 on.
+    """
+    text = F.to_json(value)
+    large = F.abs(F.try_variant_get(value, "$", "double")) >= 1e18
+    spelt_out = F.when(large, text.try_cast("decimal(38,0)").cast("string")).otherwise(text.try_cast("decimal(38,18)").cast("string"))
+    digits = F.when(kind_of(value).rlike("^(DOUBLE|FLOAT)"), F.coalesce(spelt_out, text)).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(digits, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
 def values_equal(x: Column, y: Column) -> Column:
     """JSON value equality: canonical text, or equal numbers written differently."""
-    same_text = F.to_json(x) == F.to_json(y)
-    same_number = (is_number(x) & is_number(y)
-                   & (F.try_variant_get(x, "$", "double") == F.try_variant_get(y, "$", "double"))
-                   & F.coalesce(F.try_variant_get(x, "$", "decimal(38,18)")
-                                == F.try_variant_get(y, "$", "decimal(38,18)"), F.lit(True)))
-    return same_text | same_number
+    return (F.to_json(x) == F.to_json(y)) | (is_number(x) & is_number(y) & (number_digits(x) == number_digits(y)))
 
 
 def differing_fields(left: Column, right: Column) -> Column:

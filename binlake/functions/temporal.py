@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: Days since 1970 of 0001-01-01 and 9999-12-31, the dates that a date column can hold.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def _trunc_div(col: Column, n: int) -> Column:
@@ -23,13 +25,25 @@ def _fraction(ms: Column) -> Column:
     return F.when(ms == 0, F.lit("")).otherwise(F.concat(F.lit("."), digits))
 
 
+def date_of(epoch_days: Column) -> Column:
+    """Epoch days -> a date; null beyond the years 1 to 9999."""
+    return F.when(epoch_days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(epoch_days.try_cast("int")))
+
+
+def timestamp_of(epoch: Column, per_second: int = 1000) -> Column:
+    """Epoch milliseconds, or microseconds with ``per_second=1_000_000`` -> a timestamp; null beyond the years 1 to 9999."""
+    per_day = 86_400 * per_second
+    made = F.timestamp_millis(epoch) if per_second == 1000 else F.timestamp_micros(epoch)
+    return F.when(epoch.between(FIRST_DAY * per_day, (LAST_DAY + 1) * per_day - 1), made)
+
+
 def date_text(epoch_days: Column) -> Column:
-    """Epoch days -> ``yyyy-MM-dd`` (proleptic Gregorian)."""
-    return F.date_format(F.date_from_unix_date(epoch_days.cast("int")), "yyyy-MM-dd")
+    """Epoch days -> ``yyyy-MM-dd`` (proleptic Gregorian); null beyond the years 1 to 9999."""
+    return F.date_format(date_of(epoch_days), "yyyy-MM-dd")
 
 
 def timestamp_text_from_ms(epoch_ms: Column) -> Column:
-    ts = F.timestamp_millis(epoch_ms)
+    ts = timestamp_of(epoch_ms)
     ms = F.pmod(epoch_ms, F.lit(1000))
     return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), _fraction(ms), F.lit("Z"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from binlake.operators.joins import join_null_safe
 from binlake.functions import images as im
+from binlake.functions.temporal import timestamp_of
 from binlake.operators import changelog as cl
 from binlake.operators.ordered import checkpointed, log_bucket, neighbor
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
@@ -243,9 +244,9 @@ def validate_envelopes(spark: SparkSession, folder: str, quarantine: str | None
     imgs = _sides(ch.select(*ROW_KEY, "file", "pos", "row", "feed_offset", "before", "after"))
     found = image_findings(imgs, read_table(spark, folder, "source_columns"))
     quarantine = quarantine or new_work_dir(spark, "envelope_quarantine")
-    (found.select("feed_offset", *ROW_KEY, "file", "pos", "row", "side", "column", "reason", "image")
-     .write.mode("overwrite").partitionBy("db", "table").parquet(quarantine))
-    return spark.read.parquet(quarantine).select("feed_offset", "db", "table", "side", "column", "reason")
+    found = found.select("feed_offset", *ROW_KEY, "file", "pos", "row", "side", "column", "reason", "image")
+    found.write.mode("overwrite").partitionBy("db", "table").parquet(quarantine)
+    return spark.read.schema(found.schema).parquet(quarantine).select("feed_offset", "db", "table", "side", "column", "reason")
 
 
 # --------------------------------------------------------- snapshot hand-off
@@ -267,7 +268,7 @@ def handoff_differences(snapshot: DataFrame, first_changes: DataFrame) -> DataFr
         "balance": img("balance", "decimal(38,10)").eqNullSafe(F.col("balance")),
         "tags": img("tags", "string").eqNullSafe(F.col("tags")),
         "vip": img("vip", "boolean").eqNullSafe(F.col("vip")),
-        "created_at": F.timestamp_millis(img("created_at", "bigint")).eqNullSafe(F.col("created_at")),
+        "created_at": timestamp_of(img("created_at", "bigint")).eqNullSafe(F.col("created_at")),
         "updated_at": F.try_to_timestamp(img("updated_at", "string")).eqNullSafe(F.col("updated_at")),
     }
     diffs = [F.when(~(im.has_field(m, name) & same), F.lit(name)) for name, same in pairs.items()]

@@ -85,10 +85,10 @@ def route_records(records: DataFrame, tables: DataFrame) -> DataFrame:
 def route_by_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Split the shared changelog into one output folder per registered target."""
     out = output or new_work_dir(spark, "routed")
-    routed = route_records(changelog(spark, folder), read_table(spark, folder, "source_tables"))
-    (routed.select("target", "msg_key", "kind", "file", "pos", "row", "sub", "json")
-     .write.mode("overwrite").partitionBy("target").parquet(out))
-    return spark.read.parquet(out).select("target", "msg_key", "kind", "file", "pos", "row", "sub")
+    routed = route_records(changelog(spark, folder), read_table(spark, folder, "source_tables")).select(
+        "target", "msg_key", "kind", "file", "pos", "row", "sub", "json")
+    routed.write.mode("overwrite").partitionBy("target").parquet(out)
+    return spark.read.schema(routed.schema).parquet(out).select("target", "msg_key", "kind", "file", "pos", "row", "sub")
 
 
 ROUTE_BY_TABLE_SQL = f"""
@@ -287,8 +287,9 @@ def write_archive(records: DataFrame, root: str) -> None:
 def archive_changelog(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Archive the full changelog of every captured table and return the archive's content."""
     root = root or new_work_dir(spark, "archive")
-    write_archive(archive_records(read_feed(spark, folder)), root)
-    return spark.read.parquet(root).select(
+    records = archive_records(read_feed(spark, folder))
+    write_archive(records, root)
+    return spark.read.schema(records.schema).parquet(root).select(
         "db", "table", "change_date", "msg_key", "kind", "file", "pos", "row", "sub", "json")
 
 

@@ -20,6 +20,7 @@ from binlake.operators import changelog as cl
 from binlake.operators.ordered import log_bucket, neighbor
 from binlake.plans.sql_common import DISTINCT_CHANGES_SQL
 from binlake.session import new_work_dir
+from binlake.sinks import versions
 from binlake.sources.tables import read_feed, read_table
 
 
@@ -38,7 +39,8 @@ def transaction_end(feed: DataFrame, gtid: str | None = None, committed_before:
     """Log position ``(file, pos, row)`` of a transaction's last change.
 
     Without ``gtid`` it is the transaction of the last log change committed
-    before ``committed_before``. Raises ``ValueError`` if there is none.
+    before ``committed_before``, or the point before the whole log if there is
+    none. Raises ``ValueError`` if a given transaction is not in the feed.
     Copies share their position, so the plain maximum needs no de-duplication.
     """
     log = feed.where(F.col("op").isin(*cl.LOG_OPS))
@@ -48,7 +50,7 @@ def transaction_end(feed: DataFrame, gtid: str | None = None, committed_before:
         found = log.where(F.col("source_ts_ms") < F.lit(int(cutoff))).agg(
             last, F.max_by("gtid", cl.seq_struct()).alias("gtid")).first()
         if found["at"] is None:
-            raise ValueError(f"no transaction was committed before {committed_before}")
+            return {"file": "", "pos": 0, "row": 0}
         if found["gtid"] is None:  # a change without gtid is a transaction of its own
             return found["at"]
         gtid = found["gtid"]
@@ -193,9 +195,14 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 
 def write_daily_deltas(deltas: DataFrame, root: str) -> None:
-    """One folder per table and day; Spark splits a large day over several writers."""
-    deltas.hint("rebalance", "table", "day").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("table", "day").parquet(root)
+    """One folder per table and day; Spark splits a large day over several writers.
+
+    Every export is a version of its own, which readers see once it is complete. So a day on which a late change undid
+    everything is gone from the next export.
+    """
+    spark, version = deltas.sparkSession, versions.new_version(root, "deltas")
+    deltas.hint("rebalance", "table", "day").write.partitionBy("table", "day").parquet(version)
+    versions.switch(spark, root, version)
 
 
 def daily_net_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -207,7 +214,7 @@ def daily_net_changes(spark: SparkSession, folder: str, root: str | None = None)
     changes = cl.distinct_changes(cl.flatten_source(read_feed(spark, folder)),
                                   where=(F.col("db") == "shop") & F.col("table").isin(*names))
     write_daily_deltas(net_changes(changes), root)
-    return spark.read.schema(DELTA_SCHEMA).parquet(root).select("table", "id", "day", "change", "json")
+    return spark.read.schema(DELTA_SCHEMA).parquet(versions.current_version(spark, root)).select("table", "id", "day", "change", "json")
 
 
 DAILY_NET_CHANGES_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binlake.functions import images as im
-from binlake.functions.decode import decode_image
+from binlake.functions.decode import decode_image, unfit_fields
 from binlake.operators import changelog as cl
 from binlake.operators.ordered import checkpointed, log_bucket, neighbor, running_count
 from binlake.plans import catalog as cat
@@ -192,15 +192,27 @@ def table_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------- typed decoding
 
-def with_reasons(changes: DataFrame, columns: DataFrame) -> DataFrame:
+def decoding_reasons(image: Column, unfit: Column) -> Column:
+    """Why an image cannot be decoded, as ``column:reason``, given its table's ``declared`` columns.
+
+    ``unfit`` names the fields whose value their column cannot hold; it adds reasons if all values are of the right kind.
+    """
+    found = F.transform(finding_array(image, F.col("declared"), reasons=("null_key", "bad_value")),
+                        lambda f: F.concat_ws(":", f["column"], f["reason"]))
+    return F.when(F.size(found) > 0, found).otherwise(F.transform(unfit, lambda name: F.concat(name, F.lit(":out_of_range"))))
+
+
+def with_reasons(changes: DataFrame, columns: DataFrame, specs: list[cat.TableSpec] = ()) -> DataFrame:
     """Add ``reasons``: why a change cannot be applied, empty if it can.
 
-    A change is unusable when its after image has a null or absent id or a
-    value of the wrong JSON kind for its declared column.
+    A change is unusable when its after image has a null or absent id, a value
+    of the wrong JSON kind for its declared column or, in the tables of
+    ``specs``, one that the column cannot hold.
     """
-    found = finding_array(F.col("after"), F.col("declared"), reasons=("null_key", "bad_value"))
-    return with_declared(changes, columns).withColumn(
-        "reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"]))).drop("declared")
+    unfit = F.array().cast("array<string>")
+    for s in specs:
+        unfit = F.when((F.col("db") == s.db) & (F.col("table") == s.table), unfit_fields("after", s.columns)).otherwise(unfit)
+    return with_declared(changes, columns).withColumn("reasons", decoding_reasons(F.col("after"), unfit)).drop("declared")
 
 
 def validate_after_images(changes: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -214,16 +226,15 @@ def decode_rows(spark: SparkSession, folder: str, db: str = "shop", table: str =
     """Typed records of one table with their kinds; undecodable records quarantined.
 
     A record whose image has a null or absent id, or a value of the wrong JSON
-    kind for its declared column, is written to the quarantine folder with its
-    reasons and left out of the result.
+    kind or out of the range of its declared column, is written to the
+    quarantine folder with its reasons and left out of the result.
     """
     specs = cat.load_catalog(spark, folder, db)
     spec = specs[(db, table)]
     rec = table_changelog(spark, folder, db, table)
     cols = read_table(spark, folder, "source_columns")
-    found = finding_array(F.col("json"), F.col("declared"), reasons=("null_key", "bad_value"))
     checked = checkpointed(with_declared(rec, cols)  # read twice: for the quarantine and for the result
-                           .withColumn("reasons", F.transform(found, lambda f: F.concat_ws(":", f["column"], f["reason"])))
+                           .withColumn("reasons", decoding_reasons(F.col("json"), unfit_fields("json", spec.columns)))
                            .drop("declared"))
     (checked.where(F.size("reasons") > 0)
      .select("db", "table", "msg_key", "kind", "file", "pos", "row", "sub", "json", "reasons")
@@ -280,7 +291,7 @@ def write_replicas(spark: SparkSession, changes: DataFrame, specs: list[cat.Tabl
     each target reads its own changes only. The folder is removed at the end.
     """
     if columns is not None:
-        changes = with_reasons(changes, columns)
+        changes = with_reasons(changes, columns, specs)
     staged = new_work_dir(spark, "staged-changes")
     changes.write.partitionBy("db", "table").parquet(staged)
     changes = spark.read.schema(changes.schema).parquet(staged)

@@ -5,8 +5,6 @@ an existing target, the streaming job and a batch rebuild from current state.
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +14,7 @@ from pyspark.sql import types as T
 from binlake.functions import images as im
 from binlake.operators import changelog as cl
 from binlake.operators import joins as jn
-from binlake.plans.replicas import latest_records
+from binlake.plans.replicas import RECORD_COLUMNS, latest_records
 from binlake.session import new_work_dir
 from binlake.sinks import keyed
 from binlake.sources.tables import landing_of, read_feed
@@ -222,31 +220,41 @@ def derived_table_job(spark: SparkSession, folder: str, logic: Callable[[DataFra
 # -------------------------------------------------------- rebuild from replicas
 
 def current_wide_rows(parents: DataFrame, details: DataFrame) -> DataFrame:
-    """Join current details to their current parents and merge (detail wins)."""
-    p = parents.select(F.col("_key").alias("join_key"), im.image_map("json").alias("parent_image"))
+    """Join current details to their current parents and merge (detail wins).
+
+    The rows carry the upsert's bookkeeping columns, ordered as the streaming job's pairs are.
+    """
+    log = ("file", "pos", "row")
+    p = parents.select(F.col("_key").alias("join_key"), im.image_map("json").alias("parent_image"),
+                       *[F.col(c).alias(f"parent_{c}") for c in log])
     d = details.select(F.col("_key").alias("detail_key"), im.image_map("json").alias("detail_image"),
-                       im.integer_field(F.col("json"), "data_id").alias("join_key")).where(F.col("join_key").isNotNull())
-    merged = d.join(p, "join_key").select(jn.merge_images(F.col("parent_image"), F.col("detail_image")).alias("m"))
+                       F.window("arrival_ts", jn.WINDOW).start.alias("w"), *[F.col(c).alias(f"detail_{c}") for c in log], im.integer_field(F.col("json"), "data_id").alias("join_key")).where(F.col("join_key").isNotNull())
+    merged = d.join(p, "join_key").select(
+        jn.merge_images(F.col("parent_image"), F.col("detail_image")).alias("m"),
+        F.struct("w", *[f"detail_{c}" for c in log], *[f"parent_{c}" for c in log]).alias(keyed.SEQ),
+        F.struct(F.lit("+I").alias("op"), *[F.col(f"detail_{c}").alias(c) for c in log], F.col("detail_key").cast("string").alias("id")).alias(keyed.META))
     amount = im.field(F.col("m"), "amount")
     out = project_image(F.col("m"), TARGET_SCHEMA)
-    return merged.select(out.alias("_t"), F.when(im.is_number(amount), _typed(amount, T.DecimalType(20, 4))).alias("_a")) \
-        .select("_t.id", "_t.data_id", "_t.cust", "_t.status", F.col("_a").alias("amount"))
+    return merged.select(out.alias("_t"), F.when(im.is_number(amount), _typed(amount, T.DecimalType(20, 4))).alias("_a"), keyed.SEQ, keyed.META) \
+        .select("_t.id", "_t.data_id", "_t.cust", "_t.status", F.col("_a").alias("amount"), keyed.SEQ, F.lit(False).alias(keyed.DELETED), keyed.META)
 
 
 def rebuild_wide_table_from_replicas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Batch rebuild of the wide table from current parent and detail states.
+    """Batch rebuild of the wide table from current parent and detail states; returns the table's rows.
 
-    Every rebuild is a new version in a folder of its own, complete once it has its ``_SUCCESS`` marker. Earlier versions
-    and the target that the streaming job keeps are left as they are.
+    The rebuilt rows replace the table that the streaming job keeps under ``root``, in one step for its readers. Each row
+    ranks by the window in which its detail arrived, so the stream goes on where the rebuild ends.
     """
-    root = root or new_work_dir(spark, "dwd_rebuild")
+    if root is None:
+        root = new_work_dir(spark, "dwd_rebuild")
+        create_wide_target(spark, root, TARGET)
     rec = _records(spark, folder)
     key = im.integer_field(F.col("json"), "id")
-    parents = latest_records(rec.where(F.col("table") == PARENT[1]), key)
-    details = latest_records(rec.where(F.col("table") == DETAIL[1]), key)
-    path = f"{root}/{TARGET}_rebuilt/version={uuid.uuid4().hex}"
-    current_wide_rows(parents, details).write.parquet(path)
-    return spark.read.parquet(path)
+    columns = (*RECORD_COLUMNS, "arrival_ts")
+    parents = latest_records(rec.where(F.col("table") == PARENT[1]), key, columns=columns)
+    details = latest_records(rec.where(F.col("table") == DETAIL[1]), key, columns=columns)
+    keyed.rewrite(spark, root, TARGET, current_wide_rows(parents, details), ["id"], "rebuilt")
+    return keyed.current(spark, root, TARGET)
 
 
 REBUILD_WIDE_TABLE_FROM_REPLICAS_SQL = """

@@ -7,6 +7,9 @@ Layout under ``<root>/<name>/``:
 * ``_properties/`` - the table properties, one JSON row per key.
 * ``changes/batch=<id>/`` - for each written batch, the last change per key in
   that batch (deletes kept as markers), with its log position ``_seq``.
+* ``changes-<version>/`` - the same log anew, after it was compacted or the table
+  was rebuilt. :mod:`binlake.sinks.versions` tells which one counts, and changes
+  it in one step: readers see the old log or the new one.
 
 The current table is the last change per key over all batches, delete markers
 dropped last, so an older replayed insert can never revive a deleted row.
@@ -24,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from binlake.sinks.versions import current_version, new_version, switch
+
 SEQ = "_seq"          # struct: orderable log position of the change
 DELETED = "_deleted"  # boolean delete marker
 META = "_meta"        # struct: op, file, pos, row, id text of the winning change
@@ -52,6 +57,11 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def log_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the table's present upsert log."""
+    return current_version(spark, _path(root, name)) or f"{_path(root, name)}/changes"
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return _fs_exists(spark, f"{_path(root, name)}/_schema")
 
@@ -98,6 +108,12 @@ def table_properties(spark: SparkSession, root: str, name: str) -> dict:
     return {r["key"]: r["value"] for r in rows}
 
 
+def _last_changes(changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    payload = F.struct(*[F.col(c) for c in columns], F.col(DELETED), F.col(META), F.col(SEQ))
+    return (changes.groupBy(*key).agg(F.max_by(payload, F.col(SEQ)).alias("_w"))
+            .select(*[F.col(f"_w.{c}").alias(c) for c in (*columns, DELETED, META, SEQ)]))
+
+
 def upsert_batch(changes: DataFrame, root: str, name: str, key: list[str], batch_id: str,
                  columns: list[str]) -> None:
     """Write one batch: the last change per key (by ``_seq``) with its delete marker.
@@ -105,10 +121,8 @@ def upsert_batch(changes: DataFrame, root: str, name: str, key: list[str], batch
     ``changes`` carries the typed ``columns``, ``_seq``, ``_deleted`` and
     ``_meta``. Overwrites ``changes/batch=<batch_id>`` only.
     """
-    payload = F.struct(*[F.col(c) for c in columns], F.col(DELETED), F.col(META), F.col(SEQ))
-    latest = (changes.groupBy(*key).agg(F.max_by(payload, F.col(SEQ)).alias("_w"))
-              .select(*[F.col(f"_w.{c}").alias(c) for c in (*columns, DELETED, META, SEQ)]))
-    latest.write.mode("overwrite").parquet(f"{_path(root, name)}/changes/batch={batch_id}")
+    latest = _last_changes(changes, key, columns)
+    latest.write.mode("overwrite").parquet(f"{log_path(changes.sparkSession, root, name)}/batch={batch_id}")
 
 
 def replace_batches(changes: DataFrame, root: str, name: str, key: list[str], batch_ids: list[str], columns: list[str]) -> None:
@@ -123,7 +137,7 @@ def replace_batches(changes: DataFrame, root: str, name: str, key: list[str], ba
               .select("batch", *[F.col(f"_w.{c}").alias(c) for c in (*columns, DELETED, META, SEQ)]))
     markers = spark.createDataFrame([(b, True) for b in batch_ids], f"batch string, {DELETED} boolean")
     (latest.unionByName(markers, allowMissingColumns=True).repartition("batch").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{_path(root, name)}/changes"))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path(spark, root, name)))
 
 
 def current(spark: SparkSession, root: str, name: str, key: list[str] | None = None,
@@ -132,12 +146,11 @@ def current(spark: SparkSession, root: str, name: str, key: list[str] | None = N
     schema = table_schema(spark, root, name)
     columns = [f.name for f in schema.fields]
     key = key or ["id"]
-    changes_path = f"{_path(root, name)}/changes"
+    changes_path = log_path(spark, root, name)
     if not _fs_exists(spark, changes_path):
         empty = spark.createDataFrame([], schema)
         return empty.withColumn(META, F.lit(None).cast(META_TYPE)) if with_meta else empty
-    log = spark.read.option("basePath", changes_path).option("mergeSchema", "true").parquet(changes_path)
-    log = log.withColumns({c: F.lit(None).cast(schema[c].dataType) for c in columns if c not in log.columns})
+    log = _read_log(spark, changes_path, schema)
     payload = F.struct(*[F.col(c) for c in columns], F.col(DELETED), F.col(META))
     state = (log.groupBy(*key).agg(F.max_by(payload, F.col(SEQ)).alias("_w"))
              .where(~F.col(f"_w.{DELETED}")))
@@ -147,6 +160,39 @@ def current(spark: SparkSession, root: str, name: str, key: list[str] | None = N
     return state.select(*out)
 
 
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An upsert log with all columns of the table, null where a batch was written before a column was added."""
+    log = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path)
+    return log.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in log.columns})
+
+
+def rewrite(spark: SparkSession, root: str, name: str, changes: DataFrame, key: list[str], batch_id: str) -> None:
+    """Replace the table's whole log by one batch, in one step for readers. The old log's files stay."""
+    schema, version = table_schema(spark, root, name), new_version(_path(root, name), "changes")
+    _last_changes(changes, key, schema.names).write.parquet(f"{version}/batch={batch_id}")
+    switch(spark, _path(root, name), version)
+
+
+def batches(spark: SparkSession, root: str, name: str) -> int:
+    """Number of batches in the table's log, which is what a reader has to merge."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_path(spark, root, name))
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(1 for f in fs.listStatus(where) if f.isDirectory()) if fs.exists(where) else 0
+
+
+def has_batch(spark: SparkSession, root: str, name: str, batch_id: str) -> bool:
+    """Whether a batch was written in full, be it to the present log or to an earlier one."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_path(root, name)}/changes*/batch={batch_id}/_SUCCESS")
+    return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where))
+
+
+def compact_log(spark: SparkSession, root: str, name: str, key: list[str] | None = None) -> None:
+    """Merge the table's log into one batch. Delete markers stay, so older changes still cannot revive a deleted row."""
+    if batches(spark, root, name):
+        log = _read_log(spark, log_path(spark, root, name), table_schema(spark, root, name))
+        rewrite(spark, root, name, log, key or ["id"], "compacted")
+
+
 def compact(spark: SparkSession, root: str, name: str, new_root: str, key: list[str] | None = None) -> None:
     """Write a compacted version of a table under ``new_root``.
 
@@ -159,11 +205,10 @@ def compact(spark: SparkSession, root: str, name: str, new_root: str, key: list[
     columns = [f.name for f in schema.fields]
     key = key or ["id"]
     create_table(spark, new_root, name, schema, table_properties(spark, root, name))
-    changes_path = f"{_path(root, name)}/changes"
+    changes_path = log_path(spark, root, name)
     if not _fs_exists(spark, changes_path):
         return
-    log = spark.read.option("basePath", changes_path).parquet(changes_path).drop("batch")
-    upsert_batch(log, new_root, name, key, "compacted", columns)
+    upsert_batch(_read_log(spark, changes_path, schema), new_root, name, key, "compacted", columns)
 
 
 META_TYPE = T.StructType([
