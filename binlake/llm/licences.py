@@ -25,20 +25,24 @@ TEMPLATES = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2", "GNU General Public License version 2 as published by the Free Software Foundation",
         "GNU General Public License as published by the Free Software Foundation, either version 2 of the License",
+        "GNU General Public License Version 2",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3", "GNU General Public License version 3 as published by the Free Software Foundation",
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU General Public License Version 3",
     ],
     "LGPL-3.0": [
         "Licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License version 3 as published by the Free Software Foundation",
         "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Lesser General Public License Version 3",
     ],
     "AGPL-3.0": [
         "Licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License version 3 as published by the Free Software Foundation",
         "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Affero General Public License Version 3",
     ],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "nor the names of its contributors may be used to endorse"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0"],
@@ -56,10 +60,14 @@ NAMES = frozenset(
 )
 #: Names that make another licence of the one whose other words they stand among; a window has none that its template lacks.
 VARIANTS = frozenset({"lesser", "affero"})
+#: A licence whose text holds that of another in full, and the other, which then doesn't count.
+CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
+#: A statement with one of these in it, or up to so many words before it, denies the licence unless its template says so too.
+DENIALS, DENIAL_REACH = frozenset({"not", "never"}), 3
 #: Cosine from which a window counts as a template's.
 NEAR = 0.6
 #: Every template has a word with one of these.
-MENTION = r"licen[cs]|domain|hereby|redistribution|neither"
+MENTION = r"licen[cs]|domain|hereby|redistribution|endorse"
 MENTIONED, MENTIONS = re.compile(MENTION.encode(), re.I), re.compile(MENTION)
 WORD = re.compile(r"[^\W_]+(?:-[^\W_]+|\.\d+)*\+?")
 VERSION = re.compile(r"v?(\d+)(?:\.0)?")
@@ -96,6 +104,12 @@ def _longest() -> int:
     return max(words.total() for _, words, _, _ in _templates()[0])
 
 
+def denied(words: tuple[str, ...], start: int, end: int, template: Counter) -> bool:
+    """Whether the words of a statement, or those just before it, deny the licence; "if not, see" does not."""
+    return any(
+        words[i] in DENIALS and words[i] not in template and (i == 0 or words[i - 1] != "if") for i in range(max(0, start - DENIAL_REACH), min(end, len(words))))
+
+
 @lru_cache(maxsize=20_000)
 def nearest_template(before: tuple[str, ...], after: tuple[str, ...]) -> tuple[float, str] | None:
     """(similarity, licence) of the best window that holds the first word of ``after``, if any is near a template."""
@@ -108,7 +122,7 @@ def nearest_template(before: tuple[str, ...], after: tuple[str, ...]) -> tuple[f
         size = template.total()
         for start in range(max(0, at - size + 1), max(0, min(at, len(words) - size)) + 1):
             window = Counter(words[start : start + size])
-            if names <= window.keys() and window.keys() & VARIANTS <= names:
+            if names <= window.keys() and window.keys() & VARIANTS <= names and not denied(words, start, start + size, template):
                 dot = sum(n * template[w] * weight[w] ** 2 for w, n in window.items() if w in template)
                 own = sqrt(sum((n * weight.get(w, other)) ** 2 for w, n in window.items()))
                 found = (round(dot / (own * length), 9), licence)
@@ -118,12 +132,17 @@ def nearest_template(before: tuple[str, ...], after: tuple[str, ...]) -> tuple[f
 
 
 def licence_of(text: bytes) -> tuple[float, str] | None:
-    """(similarity, licence) of the statement in a text that is most like its template, if there is any."""
+    """(similarity, licence) of the statement in a text that is most like its template, if there is any.
+
+    A licence that the text of another contains in full doesn't count beside it.
+    """
     if not MENTIONED.search(text):
         return None
-    words, reach = words_of(text.decode()), _longest()
+    words, reach = words_of(text.decode()), _longest() + DENIAL_REACH
     around = {(tuple(words[max(0, i - reach + 1) : i]), tuple(words[i : i + reach])) for i, w in enumerate(words) if MENTIONS.search(w)}
-    return max(filter(None, (nearest_template(*a) for a in around)), default=None)
+    found = {x for a in around if (x := nearest_template(*a))}
+    part = {CONTAINS.get(licence) for _, licence in found}
+    return max((x for x in found if x[1] not in part), default=None)
 
 
 def file_licences(spark: SparkSession, files: DataFrame, file_id: str = "doc_id", path: str = "path", text: str = "text") -> DataFrame:

@@ -1,9 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers read the words of a clause side by side: one notes an insult or a threat, one a person it may be aimed
-at, one a negation just before it, one reported speech. Composed, they are a single machine that reads each word once
-and names the kind of every clause that does harm. A kind's weight is the share of labelled documents with such a clause
-that are toxic, pulled towards a prior. A document scores as its worst clause does.
+Small transducers read the words of a clause side by side: one notes an insult or a threat and whether a negation stands
+just before it, one a person it may be aimed at, one reported speech. Composed, they are a single machine that reads each
+word once and names the kind of every clause that does harm. A kind's weight is the share of labelled documents with such a
+clause that are toxic, pulled towards a prior. A document scores as its worst clause does.
+
+Words such as "trash" or "clown" insult only in company: aimed at someone, or with another insult in the clause. Alone they
+are slights, which count little each and add up over a document, whatever the labels say.
 
 The lexicon holds common English insults and the stems that the labelled documents show to be insults.
 """
@@ -32,12 +35,16 @@ PRIOR_DOCUMENTS = 5
 TOXIC_SCORE = 0.5
 
 #: Kinds of words. A word that ends its clause has END added.
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = 0, 1, 2, 3, 4, 5, 8
+OTHER, SLIGHT, INSULT, THREAT, TARGET, NEGATION, REPORT, END = 0, 1, 2, 3, 4, 5, 6, 8
+HARMFUL = (SLIGHT, INSULT, THREAT)
+#: What a clause with a single slight adds to a document.
+SLIGHT_WEIGHT = 0.3
 
 LEXICON = {
-    INSULT: "idiot idiots moron morons imbecile stupid dumb loser losers scum trash pathetic worthless disgusting clown bastard bitch asshole jerk",
+    INSULT: "idiot idiots moron morons imbecile scum bastard bitch asshole",
+    SLIGHT: "stupid dumb loser losers trash pathetic worthless disgusting clown jerk",
     THREAT: "kill murder strangle shoot stab hurt destroy töten umbringen tuer matar",
-    TARGET: "you your you're he she they him her them this du dich ihr sie tu vous toi il elle usted ustedes",
+    TARGET: "you you're he she they him her them this du dich ihr sie tu vous toi il elle usted ustedes",
     NEGATION: "not no never isn't aren't don't nicht kein keine nie pas jamais nunca",
     REPORT: "said says called wrote quoted according sagte nannte disait dijo",
 }
@@ -52,12 +59,24 @@ class Transducer:
     step: Callable[[object, int], object]
 
 
-#: The harm of a clause so far: a threat outweighs an insult.
-HARM = Transducer((OTHER, INSULT, THREAT), lambda state, word: max(state, word) if word in (INSULT, THREAT) else state)
+
+
+def _harm_step(state: tuple, word: int) -> tuple:
+    harm, negated, reach = state
+    if word == NEGATION:
+        return harm, negated, 2
+    if word not in HARMFUL:
+        return harm, negated, max(0, reach - 1)
+    if reach:
+        return harm, max(negated, word), 0  # a negation holds for one harmful word
+    return (INSULT if harm == word == SLIGHT else max(harm, word)), negated, 0
+
+
+#: The worst harm of a clause so far, the worst that was negated, and the words for which a negation still holds. A threat
+#: outweighs an insult, and two slights are one.
+HARM = Transducer(((OTHER, OTHER, 0), *(s for s in product((OTHER, *HARMFUL), (OTHER, *HARMFUL), range(3)) if any(s))), _harm_step)
 AIMED = Transducer((False, True), lambda state, word: state or word == TARGET)
 REPORTED = Transducer((False, True), lambda state, word: state or word == REPORT)
-#: Words for which a negation still holds, or "hit" once it has met the harm.
-NEGATED = Transducer((0, 1, 2, "hit"), lambda state, word: "hit" if state == "hit" or (state and word in (INSULT, THREAT)) else 2 if word == NEGATION else max(0, state - 1))
 
 
 class ClauseMachine:
@@ -83,28 +102,33 @@ class ClauseMachine:
         yield self.states[state]
 
 
-def clause_kinds(machine: ClauseMachine, words: bytes) -> set[str]:
-    """The kinds of clauses in a text that do harm, for example ``insult, aimed``."""
-    return {
-        ", ".join(["threat" if harm == THREAT else "insult", *["aimed"] * aimed, *["negated"] * (negated == "hit"), *["reported"] * reported])
-        for harm, aimed, reported, negated in machine.clauses(words) if harm
-    }
+def clause_kinds(machine: ClauseMachine, words: bytes) -> Counter[str]:
+    """How many clauses of each kind that does harm a text has, for example ``insult, aimed``."""
+    found: Counter[str] = Counter()
+    for (harm, negated, _), aimed, reported in machine.clauses(words):
+        worst = harm or negated
+        if worst == SLIGHT and not (harm and aimed):
+            found["slight"] += bool(harm)  # a negated slight is none
+        elif worst:
+            found[", ".join(["threat" if worst == THREAT else "insult", *["aimed"] * aimed, *["negated"] * (not harm), *["reported"] * reported])] += 1
+    return +found
 
 
 def prior(kind: str) -> float:
     """Weight of a clause before any document was seen."""
-    return (0.9 if "insult" in kind or "aimed" in kind else 0.2) * (0.3 if "negated" in kind else 1) * (0.4 if "reported" in kind else 1)
+    return (0.9 if "aimed" in kind else 0.6 if "insult" in kind else 0.2) * (0.3 if "negated" in kind else 1) * (0.4 if "reported" in kind else 1)
 
 
 def kind_table(stems: frozenset[str]) -> Remembered:
     """The kind of each written word, by the lexicon and the learned stems."""
     lexicon = {w: kind for kind, some in LEXICON.items() for w in some.split()}
+    everyday = tuple(LEXICON[SLIGHT].split())
 
     def kind(written: str) -> int:
         word = written.strip(PUNCTUATION)
         found = lexicon.get(word, OTHER)
         if not found and any(word[:n] in stems for n in STEM_CHARS):
-            found = INSULT
+            found = SLIGHT if word.startswith(everyday) else INSULT
         return found | (END if written[-1] in ".!?;:" else 0)
 
     return Remembered(kind)
@@ -122,14 +146,16 @@ class Grammar:
     weights: dict[str, float]
 
     def scorer(self) -> Callable[[bytes], float]:
-        kinds, machine = kind_table(self.stems), ClauseMachine(HARM, AIMED, REPORTED, NEGATED)
-        harmful = [bytes([k | e]) for k in (INSULT, THREAT) for e in (0, END)]
+        kinds, machine = kind_table(self.stems), ClauseMachine(HARM, AIMED, REPORTED)
+        harmful = [bytes([k | e]) for k in HARMFUL for e in (0, END)]
 
         def score(text: bytes) -> float:
             words = read_words(kinds, text)
             if not any(h in words for h in harmful):
                 return 0.0
-            return max(self.weights.get(k, prior(k)) for k in clause_kinds(machine, words))
+            found = clause_kinds(machine, words)
+            slights = 1 - (1 - SLIGHT_WEIGHT) ** found.pop("slight", 0)
+            return max([slights, *(self.weights.get(k, prior(k)) for k in found)])
 
         return score
 
@@ -164,8 +190,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     stems = insult_stems(list(zip(found["label"], found["words"], strict=True)))
 
     def kinds_of() -> Callable[[Iterable[bytes]], Iterator[list[tuple]]]:
-        kinds, machine = kind_table(stems), ClauseMachine(HARM, AIMED, REPORTED, NEGATED)
-        return lambda texts: ([(k,) for k in clause_kinds(machine, read_words(kinds, t))] for t in texts)
+        kinds, machine = kind_table(stems), ClauseMachine(HARM, AIMED, REPORTED)
+        return lambda texts: ([(k,) for k in clause_kinds(machine, read_words(kinds, t)) if k != "slight"] for t in texts)
 
     seen = map_texts(sample, ["label"], "text", "kind string", kinds_of)
     weights = {
@@ -176,7 +202,11 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 
 def toxicity(docs: DataFrame, keep: list[str], grammar: Grammar, text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row and its ``toxicity`` from 0 (no harmful clause; null and empty texts) to 1."""
+    """The columns ``keep`` of every row and its ``toxicity`` from 0 (no harmful clause; null and empty texts) to 1.
+
+    Repeated rows and rows without an id are scored like any other, and an empty table gives none. Columns that are not in
+    ``keep`` are ignored, whatever their names.
+    """
 
     def make() -> Callable[[Iterable[bytes]], Iterator[list[tuple]]]:
         score = grammar.scorer()

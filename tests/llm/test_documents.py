@@ -81,6 +81,25 @@ def test_clauses_not_words_make_text_toxic():
     assert score(b"I will kill you.") >= 0.5 > score(b"I kill time.")
 
 
+def test_everyday_words_insult_only_in_company(spark):
+    learned = toxicity.learn_grammar(*(spark.read.parquet(f"{FOLDER}/{name}.parquet") for name in ("documents", "labels")))
+    for grammar in (toxicity.Grammar(frozenset(), {}), learned):
+        score = grammar.scorer()
+        for harmless in (b"Take out the trash.", b"The film was stupid.", b"The clown entertained the children.", b"We kill time. It is not stupid.", b"You are not an idiot."):
+            assert score(harmless) < 0.5, harmless
+        for harmful in (b"You are trash.", b"You stupid clown!", b"What a stupid, pathetic film.", b"You are not an idiot, you are a moron.", b"I will kill you."):
+            assert score(harmful) >= 0.5, harmful
+
+
+def test_toxicity_of_odd_rows(spark):
+    rows = [(1, None, 5), (2, "", 5), (3, "You are an idiot.", 5), (3, "You are an idiot.", 5), (None, "fine " * 90_000 + "you idiot", 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxicity int")
+    grammar = toxicity.learn_grammar(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))  # nothing to learn from
+    got = toxicity.toxicity(docs, ["doc_id"], grammar).collect()
+    assert sorted((r.doc_id or 0, r.toxicity) for r in got) == [(0, 0.9), (1, 0), (2, 0), (3, 0.9), (3, 0.9)]
+    assert toxicity.toxicity(docs.limit(0), ["doc_id"], grammar).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     base = [[f"w{draw.randint(0, 500)}" for _ in range(draw.randint(1, 400))] for _ in range(60)]
@@ -188,6 +207,10 @@ def test_licences_are_found_and_inherited(spark):
     ("# This file is licensed under the MIT License. See LICENSE in the project root for details.", "MIT"),
     ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
     ("# the GNU Lesser General Public License as published by\n# the Free Software Foundation, either version 3", "LGPL-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GPL-3.0"), ("This is not licensed under the MIT License.", None),
+    ("If not, see the address below. Licensed under the MIT License.", "MIT"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted. * Neither the name of Google Inc. nor "
+     "the names of its contributors may be used to endorse", "BSD-3-Clause"),
     ("SPDX-License-Identifier: ISC", None), ("Released under the ISC License.", None), ("You need a driving licence.", None),
 ])
 def test_licences_inside_long_lines(statement, licence):
