@@ -11,9 +11,7 @@ fixed number, are broadcast; the rest are joined.
 from __future__ import annotations
 
 import hashlib
-import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,17 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binlake.llm.bpe_transducer import MergeList
-from binlake.llm.common import map_texts, stored, table, tokenizer_file
-from binlake.llm.encoding import SPACE, Remembered
+from binlake.llm.common import stored, table, tokenizer_file
+from binlake.llm.id_matrices import PATTERN
+from binlake.session import ship_package
 
-#: Both tokenizers cut where white space follows something else, unless a carriage return comes first.
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:\r[{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
-#: Chunks of text whose tokens a worker keeps, and the longest of them.
-KEPT_CHUNKS, LONGEST_KEPT = 400_000, 100
+#: Characters from which a text is left to the slower library, whose splitting has no depth limit.
+LONG_TEXT = 1 << 18
 #: Pairs, beside those with the same bytes, whose counts are broadcast (16 bytes each).
 FREQUENT_PAIRS = 1 << 18
 #: Bytes of text, beyond one document, that are aligned at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Different pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 1 << 20
 
@@ -41,62 +38,52 @@ class Alignment:
     """Two vocabularies: a byte-level BPE file (A) and a sentencepiece model that puts a blank before a text (B)."""
 
     def __init__(self, tokenizer_json: bytes, model: bytes):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(tokenizer_json.decode())
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = SentencePieceProcessor(model_proto=model)
-        content = MergeList(tokenizer_json).content
-        self.a_bytes = [content.get(i, b"") for i in range(max(content) + 1)]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if re.search(f"(?!\r)[{SPACE}▁]", "".join(p.lstrip("▁")[1:] for p in pieces)):
-            raise ValueError("the model has pieces that run across white space")
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_lengths, self.b_lengths = (np.array([len(x) for x in table], np.int64) for table in (self.a_bytes, self.b_bytes))
-        same = {x: i for i, x in reversed(list(enumerate(self.b_bytes))) if not self.b.is_byte(i)}
+        self.slow = Tokenizer.from_str(tokenizer_json.decode())
+        self.slow.no_truncation()
+        self.slow.no_padding()
+        self.slow.encode_special_tokens = True  # their strings in a text are ordinary text
+        merges = MergeList(tokenizer_json)
+        ranks = {x: i for i, x in merges.content.items() if i not in merges.special.values()}
+        self.fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = SentencePieceProcessor(model_proto=model)
+        self.a_bytes = [merges.content.get(i, b"") for i in range(max(merges.content) + 1)]
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.b_bytes = [
+            bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.a_lengths, self.b_lengths = (np.array([len(x) for x in side], np.int32) for side in (self.a_bytes, self.b_bytes))
+        same = {x: i for i, x in reversed(list(enumerate(self.b_bytes))) if not self.pieces.is_byte(i)}
         #: For every id of A the id of B with the same bytes, or -1.
         self.partner = np.array([same.get(x, -1) if x else -1 for x in self.a_bytes], np.int64)
-        self.blank = self.b.piece_to_id("▁")
-        self.known = Remembered(self.align, KEPT_CHUNKS)
-
-    def align(self, chunk: str) -> tuple[bytes, bytes, str] | None:
-        """Ids of A and of B as 32-bit integers, and the groups as text; None if either changes the bytes."""
-        a = self.a.encode(chunk, add_special_tokens=False).ids
-        if chunk[0] == " ":
-            b = self.b.encode(chunk[1:]) if len(chunk) > 1 else [self.blank]
-        else:
-            b = self.b.encode(chunk)[1:]
-        whole = chunk.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
-            return None
-        groups, i, j = [], 0, 0
-        while i < len(a):
-            first_a, first_b = i, j
-            end_a, end_b = len(self.a_bytes[a[i]]), len(self.b_bytes[b[j]])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a += len(self.a_bytes[a[i]])
-                    i += 1
-                else:
-                    end_b += len(self.b_bytes[b[j]])
-                    j += 1
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-        return array("I", a).tobytes(), array("I", b).tobytes(), ";".join(groups)
+        self.size = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> str:
+        """The groups of tokens as text: ids of A, ``|``, ids of B, with ``;`` between groups."""
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        cuts = np.zeros((2, a_ends[-1] + 1), bool)
+        cuts[0, a_ends] = cuts[1, b_ends] = True
+        a_last, b_last = cuts[1, a_ends], cuts[0, b_ends]
+        before_a, before_b = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (a_last, b_last))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b[np.cumsum(a_last) - a_last]] = a + a_last * self.size
+        order[np.arange(len(b)) + before_a[np.cumsum(b_last) - b_last + 1]] = b + b_last * (2 * self.size)
+        return "".join(map(self.written.__getitem__, order.tolist()))[:-1]
 
     def document(self, text: bytes) -> tuple:
-        """Numbers of tokens of A and B and of groups, the groups' digest, and the ids of A and B."""
-        chunks = CHUNK.findall(" " + text.decode()) if text else []
-        known = self.known
-        found = [known[c] if len(c) <= LONGEST_KEPT else self.align(c) for c in chunks]
-        if not found or None in found:
-            return 0, 0, 0, "", [], []
-        a, b = (np.frombuffer(b"".join([x[k] for x in found]), np.uint32).astype(np.int32) for k in range(2))
-        groups = ";".join([x[2] for x in found])
-        return len(a), len(b), groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), a, b
+        """Numbers of tokens of A and B and of groups, the groups' digest, the tokens' bytes, and the ids of A and B."""
+        plain = text.decode()
+        ids = self.fast.encode_ordinary(" " + plain) if len(plain) < LONG_TEXT else self.slow.encode(" " + plain, add_special_tokens=False).ids
+        others = self.pieces.encode(plain)
+        a, b = np.array(ids, np.int32), np.array(others, np.int32)
+        # Byte-level tokens only ever split a text, so their lengths tell enough.
+        if not text or self.a_lengths[a].sum() != len(text) + 1 or b"".join(map(self.b_bytes.__getitem__, others)) != b" " + text:
+            return 0, 0, 0, "", 0, [], []
+        groups = self.groups(a, b)
+        return len(a), len(b), groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), len(text) + 1, a, b
 
 
 @lru_cache(maxsize=1)
@@ -104,20 +91,32 @@ def alignment(tokenizer_json: bytes, model: bytes) -> Alignment:
     return Alignment(tokenizer_json, model)
 
 
-def encoded(docs: DataFrame, keep: list[str], text: str, files: tuple[bytes, bytes]) -> DataFrame:
-    """The columns ``keep`` of every row, its numbers of tokens and groups, and its ids ``a`` and ``b``."""
+def encoded(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
+    """The ``id`` of every row, its numbers of tokens and groups, and its ids ``a`` and ``b``, from its whole ``text``."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(files)
+    names = ["n_a", "n_b", "n_groups", "groups_sha256", "n_bytes", "a", "b"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
 
-    def make() -> Callable[[Iterable[bytes]], Iterator[list[tuple]]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = alignment(*shared.value)
-        return lambda texts: ([both.document(t)] for t in texts)
+        for batch in batches:
+            first, size, rows = 0, 0, []
+            for last, text in enumerate(batch.column(1), 1):
+                rows.append(both.document(text.as_py()))
+                size += len(text.as_py())
+                if size > BLOCK_BYTES or last == len(batch):
+                    made = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *made], names=["id", *names])
+                    first, size, rows = last, 0, []
 
-    schema = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, a array<int>, b array<int>"
-    return map_texts(docs, keep, text, schema, make)
+    schema = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, n_bytes bigint, a array<int>, b array<int>"
+    source = docs.select("id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, {schema}")
 
 
 def links_of(batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Iterator[tuple]:
-    """Links of the documents of a batch, whose last columns are ``a`` and ``b``, in blocks.
+    """Links of the documents of a batch, whose last columns are ``n_bytes``, ``a`` and ``b``, in blocks.
 
     Yields the first document of a block, the number of links of each, the ids of A and B of every link, and whether a
     link is a whole group. A link ends where a token of either side ends, and every such end is one link.
@@ -125,8 +124,7 @@ def links_of(batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray
     a, b = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
     a_ends, b_ends = a.offsets.to_numpy().astype(np.int64), b.offsets.to_numpy().astype(np.int64)
     a_ids, b_ids = a.values.to_numpy(), b.values.to_numpy()
-    a_size = np.concatenate(([0], np.cumsum(a_lengths[a_ids[a_ends[0] : a_ends[-1]]])))
-    at = a_size[a_ends - a_ends[0]]
+    at = np.concatenate(([0], np.cumsum(batch.column(batch.num_columns - 3).to_numpy())))
     first = 0
     while first < len(batch):
         last = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK_BYTES, "right")) - 1)
@@ -171,7 +169,7 @@ def pair_counts(documents: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
         seen = np.flatnonzero(counts)
         yield rows(seen, both.partner[seen], counts[seen])
 
-    parts = documents.select("a", "b").mapInArrow(run, "a bigint, b bigint, same boolean, n bigint")
+    parts = documents.select("n_bytes", "a", "b").mapInArrow(run, "a bigint, b bigint, same boolean, n bigint")
     return parts.groupBy("a", "b", "same").agg(F.sum("n").alias("n"))
 
 
@@ -199,7 +197,7 @@ def align_tokens(
     count and are returned each time, rows without an id as well. Other columns are ignored.
     """
     files = (tokenizer_json, model)
-    found = encoded(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), ["id"], "text", files)
+    found = encoded(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), files)
     documents = stored(spark, found.withColumn("row", F.monotonically_increasing_id()).select("row", *found.columns), "token-ids")
     counted = stored(spark, pair_counts(documents, files), "token-pairs")
     most = counted.groupBy("b").agg(F.max("n").alias("most"))
@@ -229,10 +227,10 @@ def align_tokens(
                 for row, x, y in zip((np.searchsorted(ends, missed, "right") - 1 + first).tolist(), a[missed].tolist(), b[missed].tolist(), strict=True):
                     rest[row].append({"a": x, "b": y})
             kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
-            columns = [*batch.columns[:-2], *map(pa.array, totals), pa.array(rest, kind)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-2], "n_links", "n_best", "count_sum", "rest"])
+            columns = [*batch.columns[:-3], *map(pa.array, totals), pa.array(rest, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-3], "n_links", "n_best", "count_sum", "rest"])
 
-    kept = documents.select("row", "id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b")
+    kept = documents.select("row", "id", "n_a", "n_b", "n_groups", "groups_sha256", "n_bytes", "a", "b")
     schema = f"row bigint, id {found.schema['id'].dataType.simpleString()}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, " \
         "n_links bigint, n_best bigint, count_sum bigint, rest array<struct<a: bigint, b: bigint>>"
     scored = stored(spark, kept.mapInArrow(run, schema), "aligned-documents")
