@@ -91,15 +91,10 @@ def measured(docs: DataFrame, keep: list[str], text: str, shingle_words: int) ->
 
 
 def links_in_groups(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Spanning links (a, b) within the groups of ``members`` (group, part, number, id, content).
-
-    ``texts`` (id, content, text) supplies the whole text of each member.
-    """
+    """Spanning links (a, b) within the groups of ``members`` (group, part, number), whose ``texts`` have a number."""
     ship_package(members.sparkSession)
-    wanted = members.withColumnRenamed("id", "of").withColumnRenamed("content", "wanted")
     rows = (
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("content") == F.col("wanted")))
-        .select("group", "part", "number", F.encode("text", "UTF-8").alias("text"))
+        texts.join(members.hint("shuffle_hash"), "number").select("group", "part", "number", F.encode("text", "UTF-8").alias("text"))
         .repartition("group", "part").sortWithinPartitions("group", "part")
     )
 
@@ -140,15 +135,19 @@ def linked_sets(spark: SparkSession, distinct: DataFrame, texts: DataFrame, shin
     met = keyed.groupBy("key").agg(F.min("number").alias("least"), F.count("*").alias("n")).where("n > 1")
     shared = stored(spark, keyed.join(met.drop("n"), "key"), "shared-keys")
     nearest = shared.groupBy("number").agg(F.min("least").alias("group"))
-    sized = nearest.join(distinct.drop("keys"), "number")
-    sizes = sized.groupBy("group").agg(parts_of(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    near = stored(spark, nearest.join(distinct.drop("keys"), "number"), "near-texts")
+    # All texts are read once more for the few that share keys.
+    wanted = near.select("number", F.col("id").alias("of"), F.col("content").alias("wanted")).hint("shuffle_hash")
+    whole = stored(
+        spark, texts.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("content") == F.col("wanted"))).select("number", "text"), "whole-texts")
+    sizes = near.groupBy("group").agg(parts_of(F.count("*"), F.sum("n_shingles")).alias("parts"))
     placed = stored(
-        spark, sized.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("number"), "parts").cast("string")), "grouped-texts")
-    links = links_in_groups(placed.select("group", "part", "number", "id", "content"), texts, shingle_words)
-    rooted = connected_components(spark, links, "a", "b")
+        spark, near.join(sizes, "group").select("number", "n_shingles", "group", F.pmod(F.xxhash64("number"), "parts").cast("string").alias("part")),
+        "grouped-texts")
+    rooted = connected_components(spark, links_in_groups(placed.drop("n_shingles"), whole, shingle_words), "a", "b")
 
     # A key is settled if its texts were compared in one group, or are connected already.
-    seen = placed.select("number", "n_shingles", "id", "content", F.struct("group", "part").alias("place"))
+    seen = placed.select("number", "n_shingles", F.struct("group", "part").alias("place"))
     known = shared.select("key", "number").join(seen, "number").join(rooted.withColumnRenamed("node", "number"), "number", "left")
     root = F.coalesce("root", "number")
     still_open = (
@@ -162,10 +161,10 @@ def linked_sets(spark: SparkSession, distinct: DataFrame, texts: DataFrame, shin
     part = F.pmod(F.xxhash64("number"), "parts")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts").cast("bigint") - 1))
     rest = (
-        known.join(still_open, F.col("key") == F.col("group")).select("group", "number", "id", "content", part.alias("one"), other.alias("other"))
+        known.join(still_open, F.col("key") == F.col("group")).select("group", "number", part.alias("one"), other.alias("other"))
         .withColumn("part", F.concat_ws("-", F.least("one", "other"), F.greatest("one", "other"))).drop("one", "other")
     )
-    more = links_in_groups(rest, texts, shingle_words)
+    more = links_in_groups(rest, whole, shingle_words)
     return connected_components(spark, rooted.toDF("a", "b").union(more), "a", "b")
 
 
