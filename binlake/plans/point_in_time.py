@@ -2,9 +2,10 @@
 
 * the state of all tables at the end of one source transaction;
 * every bill-line change with its contract as it stood at that moment;
-* the net effect of each day on every replicated row.
+* the net effect of each day on every replicated row;
+* the changes that undo a span of transactions.
 
-All three work on distinct changes in log order, so arrival order and repeated
+All of them work on distinct changes in log order, so arrival order and repeated
 deliveries do not matter.
 """
 
@@ -60,6 +61,18 @@ def transaction_end(feed: DataFrame, gtid: str | None = None, committed_before:
     return at
 
 
+def applied_changes(flat: DataFrame, within) -> DataFrame:
+    """Distinct changes that can be applied, with the ``id`` that each writes or removes.
+
+    A null id leaves out a snapshot read, or the whole transaction of a log change.
+    """
+    changes = cl.distinct_changes(flat, where=within).withColumn("id", im.integer_field(_written_image(), "id"))
+    torn = changes.where(F.col("id").isNull() & (F.col("op") != "r") & F.col("gtid").isNotNull()).select(
+        F.col("gtid").alias("_torn")).distinct()
+    return changes.where(F.col("id").isNotNull()).join(
+        torn, (F.col("gtid") == F.col("_torn")) & (F.col("op") != "r"), "left_anti")
+
+
 def state_at_transaction(feed: DataFrame, gtid: str | None = None) -> DataFrame:
     """Rows of every table once the given transaction, and all before it, have been applied.
 
@@ -72,12 +85,7 @@ def state_at_transaction(feed: DataFrame, gtid: str | None = None) -> DataFrame:
     end = transaction_end(flat, gtid)
     position = F.struct(F.lit(end["file"]).alias("file"), F.lit(end["pos"]).cast("bigint").alias("pos"),
                         F.lit(end["row"]).cast("int").alias("row"))
-    within = (F.col("op") == "r") | (F.col("file").isNotNull() & (cl.seq_struct() <= position))
-    changes = cl.distinct_changes(flat, where=within).withColumn("id", im.integer_field(_written_image(), "id"))
-    torn = changes.where(F.col("id").isNull() & (F.col("op") != "r") & F.col("gtid").isNotNull()).select(
-        F.col("gtid").alias("_torn")).distinct()
-    whole = changes.where(F.col("id").isNotNull()).join(
-        torn, (F.col("gtid") == F.col("_torn")) & (F.col("op") != "r"), "left_anti")
+    whole = applied_changes(flat, (F.col("op") == "r") | (F.col("file").isNotNull() & (cl.seq_struct() <= position)))
     payload = F.struct("op", "file", "pos", "row", F.col("after").alias("json"))
     return (whole.groupBy("table", "id").agg(F.max_by(payload, cl.seq_struct()).alias("_w"))
             .select("table", "id", "_w.*").where(F.col("op") != "d"))
@@ -104,6 +112,80 @@ SELECT "table", id, op, spot[1] AS file, spot[2] AS pos, spot[3] AS "row", json
 """
 
 
+# ------------------------------------------------------------ undoing a span
+
+def _millis(utc: str) -> int:
+    return round(dt.datetime.fromisoformat(utc).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def undo_span(feed: DataFrame, since: str, until: str) -> DataFrame:
+    """Changes that put back every row touched by the transactions committed from ``since`` up to ``until`` (UTC).
+
+    The state before the span's first transaction and the state after its last come from one aggregation over the log.
+    ``changed_since`` marks rows that a later change names, so that someone can look before they are put back.
+    """
+    flat = cl.flatten_source(feed)
+    log = flat.where(F.col("op").isin(*cl.LOG_OPS) & F.col("file").isNotNull())
+    at = cl.seq_struct()
+    ends = log.where((F.col("source_ts_ms") >= _millis(since)) & (F.col("source_ts_ms") < _millis(until))).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"),
+        F.min_by("gtid", at).alias("first_gtid"), F.max_by("gtid", at).alias("last_gtid")).first()
+
+    def place(found) -> F.Column:
+        names = ("file", "pos", "row")
+        return F.struct(*[F.lit(found and found[n]).cast(t).alias(n) for n, t in zip(names, ("string", "bigint", "int"))])
+
+    first, last = ends["first"], ends["last"]
+    if ends["first_gtid"] is not None:
+        first = log.where(F.col("gtid") == ends["first_gtid"]).agg(F.min(at)).first()[0]
+    if ends["last_gtid"] is not None:
+        last = log.where(F.col("gtid") == ends["last_gtid"]).agg(F.max(at)).first()[0]
+    read = F.col("op") == "r"
+    changes = applied_changes(flat, read | (F.col("file").isNotNull() & F.lit(first is not None)))
+    until_last = read | (at <= place(last))
+    ids = F.when(until_last, F.array("id")).otherwise(F.array_compact(F.array(
+        im.integer_field("before", "id"), im.integer_field("after", "id"))))
+    image = F.struct((F.col("op") != "d").alias("present"), F.col("after").alias("json"))
+    rows = changes.select("table", F.explode(ids).alias("id"), at.alias("at"), image.alias("image"),
+                          until_last.alias("in_new"), (read | (at < place(first))).alias("in_old"))
+    states = rows.groupBy("table", "id").agg(
+        F.max_by(F.when(F.col("in_old"), F.col("image")), F.when(F.col("in_old"), F.col("at"))).alias("old"),
+        F.max_by(F.when(F.col("in_new"), F.col("image")), F.when(F.col("in_new"), F.col("at"))).alias("new"),
+        F.bool_or(~F.col("in_new")).alias("changed_since"))
+    was, now = F.coalesce("old.present", F.lit(False)), F.coalesce("new.present", F.lit(False))
+    differs = ~F.col("old.json").eqNullSafe(F.col("new.json")) & (
+        F.size(im.differing_fields(im.image_map("old.json"), im.image_map("new.json"))) > 0)
+    action = F.when(was & ~now, "insert").when(~was & now, "delete").when(was & now & differs, "update")
+    return states.select("table", "id", action.alias("action"), F.when(was, F.col("old.json")).alias("json"),
+                         "changed_since").where(F.col("action").isNotNull())
+
+
+def undo_transactions(spark: SparkSession, folder: str, since: str = "2024-03-12 09:00:00",
+                      until: str = "2024-03-12 11:00:00") -> DataFrame:
+    """Repair of the payment tables after a faulty release: what puts its rows back as they were."""
+    return undo_span(read_table(spark, folder, "pay_feed"), since, until)
+
+
+UNDO_TRANSACTIONS_SQL = f"""
+WITH ch AS ({DISTINCT_CHANGES_SQL.replace("cdc_feed", "pay_feed")}),
+k AS (SELECT *, (file, pos, "row") AS spot, TRY_CAST(CASE WHEN op = 'd' THEN before ELSE after END ->> '$.id' AS BIGINT) AS id FROM ch),
+span AS (SELECT arg_min(gtid, spot) AS a, arg_max(gtid, spot) AS b FROM k
+         WHERE op <> 'r' AND ts_ms >= epoch_ms(TIMESTAMP '2024-03-12 09:00:00') AND ts_ms < epoch_ms(TIMESTAMP '2024-03-12 11:00:00')),
+ends AS (SELECT min(spot) FILTER (gtid = a) AS lo, max(spot) FILTER (gtid = b) AS hi FROM k, span WHERE op <> 'r'),
+good AS (SELECT * FROM k WHERE id IS NOT NULL AND (op = 'r' OR gtid IS NULL OR gtid NOT IN (
+           SELECT gtid FROM k WHERE op <> 'r' AND id IS NULL AND gtid IS NOT NULL))),
+old AS (SELECT "table", id, arg_max(op, spot) AS op, arg_max_null(after, spot) AS json FROM good, ends
+        WHERE op = 'r' OR spot < lo GROUP BY ALL HAVING arg_max(op, spot) <> 'd'),
+new AS (SELECT "table", id, arg_max(op, spot) AS op, arg_max_null(after, spot) AS json FROM good, ends
+        WHERE op = 'r' OR spot <= hi GROUP BY ALL HAVING arg_max(op, spot) <> 'd'),
+later AS (SELECT "table", TRY_CAST(before ->> '$.id' AS BIGINT) AS id FROM good, ends WHERE op <> 'r' AND spot > hi
+          UNION SELECT "table", TRY_CAST(after ->> '$.id' AS BIGINT) FROM good, ends WHERE op <> 'r' AND spot > hi)
+SELECT "table", id, CASE WHEN new.op IS NULL THEN 'insert' WHEN old.op IS NULL THEN 'delete' ELSE 'update' END AS action,
+       old.json AS json, ("table", id) IN (SELECT ("table", id) FROM later WHERE id IS NOT NULL) AS changed_since
+FROM old FULL JOIN new USING ("table", id) WHERE old.op IS NULL OR new.op IS NULL OR old.json <> new.json
+"""
+
+
 # ----------------------------------------------------- contract of a bill line
 
 def lines_with_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ does not matter whether a row or the schema change lands first.
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from binlake.functions import images as im
-from binlake.functions.defaults import default_json, unquoted
+from binlake.functions.ddl import added_columns
 from binlake.operators import changelog as cl
 from binlake.plans import catalog as cat
 from binlake.plans.replicas import validate_after_images
@@ -29,24 +28,6 @@ from binlake.streaming.clean_feed import run_available
 OTHER = "other_fields"
 DEFAULT = "default"  # column metadata: the JSON text that stands for an absent value
 
-STRING = r"'(?:[^'\\]|\\.|'')*'"
-ADD_COLUMN = re.compile(
-    rf"\bADD\s+COLUMN\s+(?:IF\s+NOT\s+EXISTS\s+)?(`(?:[^`]|``)+`|[\w$]+)\s+((?:{STRING}|\([^)]*\)|[^,'(])+)", re.I)
-COMMENT = re.compile(rf"\bCOMMENT\s+{STRING}", re.I)
-DEFAULT_CLAUSE = re.compile(rf"\bDEFAULT\s+(b'[01]+'|{STRING}|[^\s,]+)", re.I)
-
-
-def added_columns(ddl: str) -> dict[str, str | None]:
-    """Columns that a statement adds with ADD COLUMN, each with its constant default as JSON text."""
-    found = {}
-    for name, definition in ADD_COLUMN.findall(ddl):
-        name = name[1:-1].replace("``", "`") if name.startswith("`") else name
-        default = DEFAULT_CLAUSE.search(COMMENT.sub("", definition))
-        literal = default.group(1) if default else None
-        missing = literal is None or literal.upper() == "NULL"
-        found[name] = None if missing else default_json(definition, unquoted(literal))
-    return found
-
 
 def _columns(names: dict[str, str | None]) -> list[T.StructField]:
     return [T.StructField(n, T.StringType(), True, {DEFAULT: d} if d is not None else {}) for n, d in names.items()]

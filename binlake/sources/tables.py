@@ -80,6 +80,7 @@ SOURCE_COLUMNS_SCHEMA = T.StructType([
 SCHEMAS = {
     "cdc_feed": FEED_SCHEMA,
     "pay_feed": FEED_SCHEMA,
+    "crm_feed": FEED_SCHEMA,
     "kv_lines": LINES_SCHEMA,
     "snap_customer": SNAP_CUSTOMER_SCHEMA,
     "source_tables": SOURCE_TABLES_SCHEMA,
