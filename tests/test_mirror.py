@@ -87,12 +87,15 @@ def applied_one_by_one(events):
                     for id_, row in held.items():
                         rows[n][id_] = {c.name: row[names[c.id]] if c.id in names else json.loads(c.initial or "null", parse_float=Decimal)
                                         for c in table.columns}
-        elif name in tables:
-            images = [e[k] and json.loads(e[k], parse_float=Decimal) for k in ("before", "after")]
+        elif name in tables and e["op"]:
+            images = [json.loads(e[k] or "{}", parse_float=Decimal) for k in ("before", "after")]
+            old, new = (i.get("id") for i in images)
+            if (e["op"] in "ud" and old is None) or (e["op"] in "cu" and new is None):
+                continue
             if e["op"] in "ud":
-                rows[name].pop(images[0]["id"], None)
+                rows[name].pop(old, None)
             if e["op"] in "cu":
-                rows[name][images[1]["id"]] = {c.name: images[1].get(c.name) for c in tables[name].columns}
+                rows[name][new] = {c.name: images[1].get(c.name) for c in tables[name].columns}
     return {(n[1], id_): row for n, held in rows.items() for id_, row in held.items()}
 
 
