@@ -65,6 +65,18 @@ def test_a_table_added_late_gets_the_changes_passed_over(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_a_late_table_without_a_snapshot_gets_its_history_and_later_its_snapshot(spark):
+    whole = replication.replicate_database(spark, folder(SMALL)).collect()
+    work, landing = new_work_dir(spark, "no-snapshot"), f"{folder(SMALL)}/cdc_feed.parquet"
+    before = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    replication.run_replication(spark, folder(SMALL), landing, work, as_of=before)
+    got = replication.run_replication(spark, folder(SMALL), landing, work, snapshot=lambda spec: None).collect()
+    logged = [r for r in whole if r["file"] is not None or r["target"] != "ods_sync_customer"]
+    assert len(logged) < len(whole) and sorted(map(str, got)) == sorted(map(str, logged))
+    got = replication.run_replication(spark, folder(SMALL), landing, work).collect()
+    assert sorted(map(str, got)) == sorted(map(str, whole))
+
+
 @pytest.mark.parametrize("job", [wide_table.upsert_existing_table, wide_table.maintain_wide_table, wide_table.derived_table_job])
 def test_absent_targets_are_not_created(spark, job):
     root = new_work_dir(spark, "absent")
