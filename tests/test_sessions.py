@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from binlake.operators import sessions as se
+from binlake.session import ship_package
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -52,3 +54,21 @@ def test_cogroup_columns_runs_a_column_function_per_session(spark):
     out = cogroup_columns(se.sessions(se.assign_sessions(parsed)), value_pairs_in_order)
     got = sorted((r.session_start.second, r.stream, r.position, r.value) for r in out.collect())
     assert got == [(0, "first", 1, "a"), (0, "first", 2, "c"), (0, "second", 1, "b"), (40, "first", 1, "d")]
+
+
+def test_a_function_gets_each_session_whole(spark):
+    ship_package(spark)
+    df = lines(spark, [("first", t, f"k,a{t}") for t in range(5)] + [("second", t, f"k,b{t}") for t in range(4)]
+               + [("second", 0, "m,c"), ("first", 100, "k,d"), ("other", 0, "n,e")])
+    found = se.assign_sessions(se.parse_lines(df)[0])
+
+    def sides(first, second):
+        both = pd.concat([first, second])
+        return pd.DataFrame({"key": both["key"].iloc[:1], "first": ["".join(first["value"])], "second": ["".join(second["value"])]})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = se.apply_to_sides(found, sides, "key string, first string, second string").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == [("k", "a0a1a2a3a4", "b0b1b2b3"), ("k", "d", ""), ("m", "", "c")]
