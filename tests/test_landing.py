@@ -1,14 +1,16 @@
 """Feeds as they land: files, folders and nested folders, in any order, with copies that arrived earlier landing later."""
 
+import datetime as dt
+
 import pytest
 from compare import assert_same
 from conftest import duck, folder
 from pyspark.sql import functions as F
 
 from binlake.plans import cogroup, contract_totals, feed, readable, replication, schema_changes, wide_table
-from binlake.session import new_work_dir
+from binlake.session import make_folder, new_work_dir
 from binlake.sinks import keyed
-from binlake.sources.tables import read_feed, read_table, stream_feed
+from binlake.sources.tables import FEED_SCHEMA, read_feed, read_table, stream_feed
 from binlake.streaming import clean_feed
 
 SMALL = "sf0.001"
@@ -87,3 +89,16 @@ def test_an_emptied_batch_disappears(spark):
         changes = spark.createDataFrame(given, "id bigint, v string, batch string").selectExpr("*", "struct(1L n) _seq", "false _deleted", meta)
         keyed.replace_batches(changes, root, "t", ["id"], ["h1", "h2"], ["id", "v"])
     assert [tuple(r) for r in keyed.current(spark, root, "t").collect()] == [(1, "c")]
+
+
+def test_one_batch_may_hold_thousands_of_log_files(spark):
+    root = new_work_dir(spark, "many-logs")
+    make_folder(spark, root)
+    make_folder(spark, clean_feed.corrections_of(root))
+    at = dt.datetime(2024, 3, 4)
+    changes = [(i, "t", '{"id":1}', "c", None, '{"id":1}', (None, None, None, 0, "false", "shop", "data", 1, None, f"log.{i:06d}", 4, 0),
+                0, None, at) for i in range(1500)]
+    feed = spark.createDataFrame(changes, FEED_SCHEMA)
+    for batch in (0, 1):  # the second holds copies only
+        clean_feed.clean_batch(feed, batch, root)
+    assert spark.read.schema(clean_feed.clean_schema(spark)).parquet(root).count() == 1500
