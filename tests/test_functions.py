@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from binlake.functions import encode as enc
 from binlake.functions import images as im
 from binlake.functions import temporal as tm
+from binlake.functions.decode import ColumnSpec, decode_image, unfit_fields
 from binlake.functions.types import exact_spark_type, typed_spark_type
+from binlake.plans.audit import finding_array
 
 
 def one(df, col):
@@ -97,3 +99,16 @@ def test_rows_json_epoch_temporals(spark):
     assert doc == {"ts": 1654718396120, "d": 19152}
     doc = json.loads(one(df, enc.rows_json(df))[0])
     assert doc == {"ts": "2022-06-08T19:59:56.12Z", "d": "2022-06-09"}
+
+
+def parsed(df, col):
+    """How often the plan of a column parses JSON."""
+    return df.select(col)._jdf.queryExecution().analyzed().toString().count("from_json(")
+
+
+def test_decoding_parses_an_image_once(spark):
+    df = spark.sql("SELECT '{}' AS image, array(named_struct('name', 'id', 'kind', 'integer')) AS declared")
+    columns = [ColumnSpec("id", "bigint", "bigint"), ColumnSpec("day", "date", "date"), ColumnSpec("note", "text", "string")]
+    assert parsed(df, finding_array(F.col("image"), F.col("declared"))) == 1
+    assert parsed(df, unfit_fields("image", columns)) == 1
+    assert parsed(df, decode_image("image", columns)) == 1
