@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from binlake.llm.bpe_transducer import byte_characters
 from binlake.llm.common import tokenizer_file
 from binlake.llm.source_divergence import source_divergence
-from binlake.llm.token_alignment import align_tokens
+from binlake.llm.token_alignment import Alignment, align_tokens, encoded
 
 
 def plain_divergence(rows, least_docs, top):
@@ -107,3 +107,16 @@ def test_alignment_equals_a_plain_walk(spark):
     assert align_tokens(spark, docs.limit(0), *files)[0].count() == 0
     without_id = docs.selectExpr("cast(null as string) doc_id", "text").limit(20)
     assert align_tokens(spark, without_id, *files)[0].count() == 20
+
+
+def test_ids_are_kept_as_two_bytes_each(spark):
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "some plain words"), (2, ""), (3, None)], "id bigint, text string")
+    for r in encoded(docs, files).collect():
+        assert (len(r.a), len(r.b)) == (2 * r.n_a, 2 * r.n_b)
+
+
+def test_short_texts_load_no_second_tokenizer():
+    both = Alignment(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    assert both.document(b"some plain words")[0] > 0
+    assert "slow" not in vars(both)
