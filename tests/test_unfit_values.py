@@ -7,7 +7,9 @@ from conftest import folder
 from pyspark.sql import functions as F
 
 from binlake.functions import images as im
+from binlake.functions.decode import ColumnSpec
 from binlake.plans import encodings, readable, replicas, replication
+from binlake.plans.catalog import TableSpec
 from binlake.session import new_work_dir
 from binlake.sources.tables import read_feed, read_table
 
@@ -76,3 +78,20 @@ def test_numbers_compare_by_value_to_the_last_digit(spark, x, y, same):
     pair = spark.createDataFrame([(f'{{"v":{x}}}', f'{{"v":{y}}}')], "a string, b string")
     differing = pair.select(im.differing_fields(im.image_map("a"), im.image_map("b"))).first()[0]
     assert differing == ([] if same else ["v"])
+
+
+def test_a_change_that_is_sound_at_first_sight_has_no_reasons(spark):
+    types = {"id": ("bigint(20)", "bigint"), "n": ("int(11)", "int"), "amount": ("decimal(6,2)", "decimal(6,2)"), "day": ("date", "date"),
+             "at": ("datetime(3)", "timestamp"), "seen": ("timestamp", "timestamp"), "name": ("varchar(9)", "string"), "vip": ("bit(1)", "string")}
+    spec = TableSpec("shop", "t", "t", ["id"], True, None, [ColumnSpec(name, *both) for name, both in types.items()])
+    columns = spark.createDataFrame([("shop", "t", name, declared) for name, (declared, _) in types.items()],
+                                    "db string, table_name string, column_name string, column_type string")
+    good = '"n":1,"amount":12.50,"day":19000,"at":1686621707000,"seen":"2023-06-17T17:51:30Z","name":"a","vip":true'
+    values = ["null", "1", "1.0", "1e3", "-7", "99999999999", "99999999999999999999", "9999.99", "9999.999", "NaN", '"NaN"', '"5"', '"2023-01-01"', "true", '"true"', "{}", "[1]"]
+    images = [f'{{"id":1,{good}}}', '{"id":2}', *(f'{{"id":3,"{name}":{v}}}' for name in types if name != "id" for v in values), *(f'{{"id":{v}}}' for v in values)]
+    images += [None, "", "{", "[]", f'[{{"id":1,{good}}}]', f' \n[{{"id":1,{good}}}]', '{"id":1,"name":"cut o', "{}", "7"]  # broken on purpose
+    changes = spark.createDataFrame([("shop", "t", image) for image in images], "db string, table string, after string")
+    found = {r.after: r for r in replicas.with_reasons(replicas.with_sound(changes, [spec]), columns, [spec]).collect()}
+    assert len(found) == len(set(images))
+    assert not [r for r in found.values() if r.sound and r.reasons]
+    assert all(found[image].sound for image in images[:2])
